@@ -26,3 +26,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
         small = df.limit(max_rows + 1).count() <= max_rows
         _checked[key] = small
     return F.broadcast(df) if small else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the cluster when it arrives in fewer partitions than cores.
+
+    A log written as one large file or row group is read by a single task;
+    CPU-heavy per-row work (token decoding, HMAC) would then run on one core.
+    When the input already has at least as many partitions as the default
+    parallelism this is a no-op, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions.timefmt import epoch_seconds, from_epoch_seconds
@@ -84,50 +84,67 @@ def _json_int(doc: Column, path: str) -> Column:
     return F.get_json_object(doc, path).try_cast("bigint")
 
 
-def audit_token(token: Column, key: str, at: Column, expected_type: str = "access") -> Column:
-    """Decode and check a token at time ``at``.
+AUDIT_COLUMNS = ("verdict", "sub", "token_type", "user_id", "issued_at", "expires_at")
 
-    Returns a struct: verdict (see VERDICTS), sub and token_type (claims as
-    text), user_id (integer subject, only when the verdict is ok), issued_at
-    and expires_at (claims as naive timestamps).
+
+def with_token_audit(df: DataFrame, token: str, at: str, key: str, expected_type: str = "access") -> DataFrame:
+    """Add the audit columns of the token in column ``token``, checked at time ``at``.
+
+    Added columns: verdict (see VERDICTS), sub and token_type (claims as text),
+    user_id (integer subject, only when the verdict is ok), issued_at and
+    expires_at (claims as naive timestamps). The work is split into
+    successive projections so that each token is split, decoded and parsed
+    once, however many checks read the parts.
     """
-    parts = F.split(token, r"\.")
-    p0, p1, p2 = (F.get(parts, i) for i in range(3))
-    header = F.decode(b64url_decode(p0), "UTF-8")
-    payload = F.decode(b64url_decode(p1), "UTF-8")
-    signature = b64url_decode(p2)
-    well_formed = (
-        token.isNotNull() & (F.size(parts) == 3)
-        & F.json_object_keys(header).isNotNull()
-        & F.json_object_keys(payload).isNotNull()
-        & signature.isNotNull()
-    )
-    expected_sig = hmac_sha256(F.to_binary(F.concat(p0, F.lit("."), p1), F.lit("utf-8")), key)
-    sub = F.get_json_object(payload, "$.sub")
-    token_type = F.get_json_object(payload, "$.type")
-    iat = _json_int(payload, "$.iat")
-    exp = _json_int(payload, "$.exp")
-    now = epoch_seconds(at)
-    sub_id = F.when(sub.rlike(r"^[+-]?[0-9]+$"), sub.try_cast("bigint"))
+    tmp = "__tok_"
+    parts = F.split(F.col(token), r"\.")
+    staged = df.withColumns({
+        tmp + "n": F.size(parts),
+        tmp + "p0": F.get(parts, 0),
+        tmp + "p1": F.get(parts, 1),
+        tmp + "p2": F.get(parts, 2),
+    })
+    p0, p1 = F.col(tmp + "p0"), F.col(tmp + "p1")
+    staged = staged.withColumns({
+        tmp + "header": F.try_validate_utf8(b64url_decode(p0).cast("string")),
+        tmp + "payload": F.try_validate_utf8(b64url_decode(p1).cast("string")),
+        tmp + "sig": b64url_decode(F.col(tmp + "p2")),
+        tmp + "expected": hmac_sha256(F.to_binary(F.concat(p0, F.lit("."), p1), F.lit("utf-8")), key),
+    })
+    header, payload = F.col(tmp + "header"), F.col(tmp + "payload")
+    staged = staged.withColumns({
+        tmp + "formed": F.coalesce(
+            F.col(token).isNotNull() & (F.col(tmp + "n") == 3)
+            & F.json_object_keys(header).isNotNull() & F.json_object_keys(payload).isNotNull()
+            & F.col(tmp + "sig").isNotNull(), F.lit(False)),
+        tmp + "alg_ok": F.coalesce(F.get_json_object(header, "$.alg") == F.lit("HS256"), F.lit(False)),
+        tmp + "sig_ok": F.coalesce(F.col(tmp + "sig") == F.col(tmp + "expected"), F.lit(False)),
+        "sub": F.get_json_object(payload, "$.sub"),
+        "token_type": F.get_json_object(payload, "$.type"),
+        tmp + "iat": F.get_json_object(payload, "$.iat").try_cast("bigint"),
+        tmp + "exp": F.get_json_object(payload, "$.exp").try_cast("bigint"),
+        tmp + "now": epoch_seconds(F.col(at)),
+    })
+    sub = F.col("sub")
+    staged = staged.withColumn(tmp + "sub_id", F.when(sub.rlike(r"^[+-]?[0-9]+$"), sub.try_cast("bigint")))
+    iat, exp, now, sub_id = (F.col(tmp + c) for c in ("iat", "exp", "now", "sub_id"))
     verdict = (
-        F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed"))
-        .when(~F.coalesce(F.get_json_object(header, "$.alg") == F.lit("HS256"), F.lit(False)),
-              F.lit("bad_algorithm"))
-        .when(~F.coalesce(signature == expected_sig, F.lit(False)), F.lit("bad_signature"))
+        F.when(~F.col(tmp + "formed"), F.lit("malformed"))
+        .when(~F.col(tmp + "alg_ok"), F.lit("bad_algorithm"))
+        .when(~F.col(tmp + "sig_ok"), F.lit("bad_signature"))
         .when(F.coalesce(iat > now, F.lit(False)), F.lit("not_yet_valid"))
         .when(F.coalesce(exp <= now, F.lit(False)), F.lit("expired"))
-        .when(~F.coalesce(token_type == F.lit(expected_type), F.lit(False)), F.lit("wrong_type"))
+        .when(~F.coalesce(F.col("token_type") == F.lit(expected_type), F.lit(False)), F.lit("wrong_type"))
         .when(sub_id.isNull() | (sub_id == F.lit(0)), F.lit("bad_subject"))
         .otherwise(F.lit("ok"))
     )
-    return F.struct(
-        verdict.alias("verdict"),
-        sub.alias("sub"),
-        token_type.alias("token_type"),
-        F.when(verdict == F.lit("ok"), sub_id).alias("user_id"),
-        from_epoch_seconds(iat).alias("issued_at"),
-        from_epoch_seconds(exp).alias("expires_at"),
-    )
+    staged = staged.withColumn("verdict", verdict)
+    staged = staged.withColumns({
+        "user_id": F.when(F.col("verdict") == F.lit("ok"), sub_id),
+        "issued_at": from_epoch_seconds(iat),
+        "expires_at": from_epoch_seconds(exp),
+    })
+    return staged.drop(*[c for c in staged.columns if c.startswith(tmp)])
 
 
 def sign_access_token(sub: Column, issued: Column, key: str, lifetime_seconds: int = 1800) -> Column:

@@ -25,8 +25,8 @@ ADMIN_ROLE_NAME = "admin"
 
 def role_grants(snap: Snapshot) -> DataFrame:
     """(user_id, role_id, permission_id) for every membership of an existing role and its links."""
-    roles = bounded_broadcast(snap.roles.select(F.col("id").alias("role_id")).distinct())
-    links = bounded_broadcast(snap.role_permissions.select("role_id", "permission_id").distinct())
+    roles = bounded_broadcast(snap.roles.select(F.col("id").alias("role_id")))
+    links = bounded_broadcast(snap.role_permissions.select("role_id", "permission_id"))
     return (snap.user_roles.select("user_id", "role_id")
             .join(roles, "role_id", "left_semi")
             .join(links, "role_id"))
@@ -34,7 +34,7 @@ def role_grants(snap: Snapshot) -> DataFrame:
 
 def effective_permission_ids(snap: Snapshot) -> DataFrame:
     """Distinct (user_id, permission_id) held through a role or directly, for existing permissions."""
-    perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id")).distinct())
+    perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id")))
     paths = (role_grants(snap).select("user_id", "permission_id")
              .unionByName(snap.user_permissions.select("user_id", "permission_id")))
     return paths.join(perms, "permission_id", "left_semi").distinct()
@@ -53,7 +53,7 @@ def permission_paths(snap: Snapshot) -> DataFrame:
     source is 'role: <name>' for each role linking it, or 'direct'.
     """
     roles = bounded_broadcast(snap.roles.select(F.col("id").alias("role_id"), F.col("name").alias("role_name")))
-    links = bounded_broadcast(snap.role_permissions.select("role_id", "permission_id").distinct())
+    links = bounded_broadcast(snap.role_permissions.select("role_id", "permission_id"))
     perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id"), "resource", "action"))
     via_roles = (snap.user_roles.select("user_id", "role_id")
                  .join(roles, "role_id").join(links, "role_id")
@@ -125,8 +125,8 @@ def users_with_permission(snap: Snapshot, resource: str = "documents", action: s
 def redundant_direct_grants(snap: Snapshot) -> DataFrame:
     """Direct grants of existing permissions that the account also holds through a role."""
     roles = bounded_broadcast(snap.roles.select(F.col("id").alias("role_id"), F.col("name").alias("role_name")))
-    links = bounded_broadcast(snap.role_permissions.select("role_id", "permission_id").distinct())
-    perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id")).distinct())
+    links = bounded_broadcast(snap.role_permissions.select("role_id", "permission_id"))
+    perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id")))
     via = (snap.user_roles.select("user_id", "role_id").join(roles, "role_id").join(links, "role_id")
            .groupBy("user_id", "permission_id")
            .agg(F.sort_array(F.collect_set("role_name")).alias("via_roles")))

@@ -23,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyward.functions.tokens import audit_token, bearer_token, header_failure, token_digest
+from keyward.functions.dedup import first_delivery
+from keyward.functions.joins import spread
+from keyward.functions.tokens import bearer_token, header_failure, token_digest, with_token_audit
 from keyward.operators.access import access_profiles
 from keyward.sources.tables import Snapshot
 
@@ -51,14 +53,12 @@ def audited_requests(requests: DataFrame, key: str) -> DataFrame:
     verdict, sub, token_type, user_id, issued_at, expires_at, token_digest.
     """
     header = F.col("authorization")
-    token = bearer_token(header)
-    audited = requests.select(
-        "request_id", "ts", "client_ip", "gate", "resource", "action",
-        header_failure(header).alias("header_failure"),
-        F.when(token.isNotNull(), audit_token(token, key, F.col("ts"))).alias("audit"),
-        token_digest(token).alias("token_digest"),
-    ).select("*", "audit.*").drop("audit")
-    return audited.dropDuplicates(["request_id"])
+    parsed = spread(requests).select(
+        "request_id", "ts", "logged_at", "client_ip", "gate", "resource", "action",
+        header_failure(header).alias("header_failure"), bearer_token(header).alias("token"))
+    audited = with_token_audit(parsed, "token", "ts", key).withColumn(
+        "token_digest", token_digest(F.col("token"))).drop("token")
+    return first_delivery(audited, "request_id", "logged_at").drop("logged_at")
 
 
 def _gate_passes(gate: Column) -> Column:
@@ -126,7 +126,7 @@ def resolve_token_sessions(snap: Snapshot, requests: DataFrame) -> DataFrame:
     """Each bearer token's live session and that session's active account, without a signature check."""
     reqs = (requests.filter(F.col("authorization").startswith("Bearer "))
             .select("request_id", "ts", token_digest(bearer_token(F.col("authorization"))).alias("token_hash"))
-            .dropDuplicates(["request_id"]))
+            .distinct())
     live = live_session_digests(snap.sessions)
     active = snap.users.filter(F.col("is_active") == F.lit(True)).select(
         F.col("id").alias("session_user_id"), F.lit(True).alias("active"))
@@ -149,7 +149,7 @@ def classify_logins(users: DataFrame, events: DataFrame) -> DataFrame:
     reason, user_id.
     """
     logins = (events.filter(F.col("kind") == F.lit("login"))
-              .select("event_id", "ts", "email", "password_ok", "token").dropDuplicates(["event_id"]))
+              .select("event_id", "ts", "email", "password_ok", "token").distinct())
     accounts = users.select(F.col("email"), F.col("id").alias("user_id"), "is_active")
     # Rows without an email cannot match; keep them out of the join so NULL keys do not gather.
     with_email = logins.filter(F.col("email").isNotNull()).join(accounts, "email", "left")
@@ -166,11 +166,9 @@ def classify_logins(users: DataFrame, events: DataFrame) -> DataFrame:
 
 def classify_refreshes(users: DataFrame, events: DataFrame, key: str = SIGNING_KEY_DEFAULT) -> DataFrame:
     """Decide refresh events: a signed, unexpired refresh token of an existing active account."""
-    refreshes = (events.filter(F.col("kind") == F.lit("refresh"))
-                 .select("event_id", "ts", F.col("token"))
-                 .dropDuplicates(["event_id"])
-                 .withColumn("audit", audit_token(F.col("token"), key, F.col("ts"), "refresh"))
-                 .select("event_id", F.col("audit.verdict").alias("verdict"), F.col("audit.user_id").alias("user_id")))
+    refreshes = first_delivery(with_token_audit(
+        spread(events.filter(F.col("kind") == F.lit("refresh")).select("event_id", "ts", "logged_at", "token")),
+        "token", "ts", key, "refresh"), "event_id", "logged_at").select("event_id", "verdict", "user_id")
     ok = refreshes.filter(F.col("verdict") == "ok")
     bad = refreshes.filter(F.col("verdict") != "ok").select(
         "event_id", F.lit(401).alias("status"), F.lit("invalid_token").alias("reason"),

@@ -19,7 +19,7 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple((k, _norm(v)) for k, v in value.items())
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value.asDict(recursive=False).values())
     if isinstance(value, dt.datetime):
@@ -47,6 +47,6 @@ def assert_same_rows(spark_df, base_dir: str, sql: str) -> int:
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+        f"{sum(missing.values())} rows missing, e.g. {str(list(missing)[:3])[:600]}; "
+        f"{sum(extra.values())} extra, e.g. {str(list(extra)[:3])[:600]}")
     return sum(got.values())
