@@ -134,3 +134,36 @@ def daily_login_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("user_id").alias("accounts"),
                  F.count_distinct("email").alias("emails"))
             .select("day", "reason", *[F.col(c).cast("bigint") for c in ("attempts", "accounts", "emails")]))
+
+
+# DuckDB SQL stating what classify_logins returns.
+CLASSIFY_LOGINS_SQL = """
+WITH l AS (SELECT DISTINCT event_id, email, password_ok FROM auth_events WHERE kind = 'login')
+SELECT l.event_id,
+       CASE WHEN u.id IS NULL THEN 'invalid_credentials'
+            WHEN u.is_active IS NOT TRUE THEN 'account_inactive'
+            WHEN l.password_ok IS NOT TRUE THEN 'invalid_credentials' ELSE 'ok' END,
+       u.id
+FROM l LEFT JOIN users u ON u.email = l.email
+"""
+
+DAILY_LOGIN_OUTCOMES_SQL = """
+WITH l AS (SELECT DISTINCT event_id, ts, email, password_ok FROM auth_events WHERE kind = 'login'),
+c AS (SELECT l.*, u.id AS user_id,
+             CASE WHEN u.id IS NULL THEN 'invalid_credentials'
+                  WHEN u.is_active IS NOT TRUE THEN 'account_inactive'
+                  WHEN l.password_ok IS NOT TRUE THEN 'invalid_credentials' ELSE 'ok' END AS reason
+      FROM l LEFT JOIN users u ON u.email = l.email)
+SELECT CAST(ts AS DATE), reason, count(DISTINCT event_id), count(DISTINCT user_id), count(DISTINCT email)
+FROM c GROUP BY ALL
+"""
+
+RESOLVE_TOKEN_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, sha256(split_part("authorization", ' ', 2)) AS h
+           FROM access_requests WHERE starts_with("authorization", 'Bearer ')),
+m AS (SELECT r.request_id, s.id, s.user_id FROM r JOIN sessions s
+      ON s.token_hash = r.h AND s.is_valid = true AND s.expires_at > r.ts)
+SELECT r.request_id, m.id, m.user_id,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.id = m.user_id AND u.is_active = true) THEN m.user_id END
+FROM r LEFT JOIN m USING (request_id)
+"""

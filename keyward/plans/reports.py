@@ -291,3 +291,72 @@ def revoked_token_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged-out sessions whose tokens still appear in requests."""
     return audits.revoked_token_usage(read_table(spark, base_dir, "sessions"),
                                       read_table(spark, base_dir, "access_requests"))
+
+
+CONSTRAINT_AUDIT_SQL = """
+WITH v AS (
+  SELECT 'users' t, 'pk' r, CAST(id AS VARCHAR) k FROM users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'roles', 'pk', CAST(id AS VARCHAR) FROM roles WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'permissions', 'pk', CAST(id AS VARCHAR) FROM permissions WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'sessions', 'pk', CAST(id AS VARCHAR) FROM sessions WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'user_roles', 'pk', user_id || ',' || role_id FROM user_roles
+      WHERE user_id IS NOT NULL AND role_id IS NOT NULL GROUP BY user_id, role_id HAVING count(*) > 1
+  UNION ALL SELECT 'role_permissions', 'pk', role_id || ',' || permission_id FROM role_permissions
+      WHERE role_id IS NOT NULL AND permission_id IS NOT NULL GROUP BY role_id, permission_id HAVING count(*) > 1
+  UNION ALL SELECT 'user_permissions', 'pk', user_id || ',' || permission_id FROM user_permissions
+      WHERE user_id IS NOT NULL AND permission_id IS NOT NULL GROUP BY user_id, permission_id HAVING count(*) > 1
+  UNION ALL SELECT 'users', 'unique:email', email FROM users WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+  UNION ALL SELECT 'roles', 'unique:name', name FROM roles WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+  UNION ALL SELECT 'permissions', 'unique:resource,action', resource || ',' || action FROM permissions
+      WHERE resource IS NOT NULL AND action IS NOT NULL GROUP BY resource, action HAVING count(*) > 1
+  UNION ALL SELECT 'sessions', 'unique:token_hash', token_hash FROM sessions WHERE token_hash IS NOT NULL
+      GROUP BY token_hash HAVING count(*) > 1
+  UNION ALL SELECT 'users', 'not_null:' || c, CAST(id AS VARCHAR) FROM (
+      SELECT id, unnest(['id', 'first_name', 'last_name', 'email', 'password_hash']) c,
+             unnest([id IS NULL, first_name IS NULL, last_name IS NULL, email IS NULL, password_hash IS NULL]) bad
+      FROM users) WHERE bad
+  UNION ALL SELECT 'users', 'length:' || c, CAST(id AS VARCHAR) FROM (
+      SELECT id, unnest(['first_name', 'middle_name', 'last_name', 'email', 'password_hash']) c,
+             unnest([length(first_name) > 100, length(middle_name) > 100, length(last_name) > 100,
+                     length(email) > 255, length(password_hash) > 255]) bad FROM users) WHERE bad
+  UNION ALL SELECT 'roles', 'length:name', CAST(id AS VARCHAR) FROM roles WHERE length(name) > 100
+  UNION ALL SELECT 'permissions', 'length:resource', CAST(id AS VARCHAR) FROM permissions WHERE length(resource) > 100
+  UNION ALL SELECT 'permissions', 'length:action', CAST(id AS VARCHAR) FROM permissions WHERE length(action) > 50
+  UNION ALL SELECT 'sessions', 'length:token_hash', CAST(id AS VARCHAR) FROM sessions WHERE length(token_hash) > 255
+  UNION ALL SELECT 'sessions', 'fk:user_id', CAST(id AS VARCHAR) FROM sessions s
+      WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = s.user_id)
+  UNION ALL SELECT 'user_roles', 'fk:user_id', user_id || ',' || role_id FROM user_roles x
+      WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = x.user_id)
+  UNION ALL SELECT 'user_roles', 'fk:role_id', user_id || ',' || role_id FROM user_roles x
+      WHERE role_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM roles r WHERE r.id = x.role_id)
+  UNION ALL SELECT 'user_permissions', 'fk:user_id', user_id || ',' || permission_id FROM user_permissions x
+      WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = x.user_id)
+  UNION ALL SELECT 'user_permissions', 'fk:permission_id', user_id || ',' || permission_id FROM user_permissions x
+      WHERE permission_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM permissions p WHERE p.id = x.permission_id)
+  UNION ALL SELECT 'role_permissions', 'fk:role_id', role_id || ',' || permission_id FROM role_permissions x
+      WHERE role_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM roles r WHERE r.id = x.role_id)
+  UNION ALL SELECT 'role_permissions', 'fk:permission_id', role_id || ',' || permission_id FROM role_permissions x
+      WHERE permission_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM permissions p WHERE p.id = x.permission_id)
+)
+SELECT DISTINCT t, r, k FROM v
+"""
+
+REVOKED_TOKEN_USAGE_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_id, ts, sha256(split_part("authorization", ' ', 2)) AS token_hash
+  FROM access_requests WHERE starts_with("authorization", 'Bearer '))
+SELECT s.id, s.user_id, count(DISTINCT r.request_id), min(r.ts), max(r.ts),
+       count(DISTINCT r.request_id) FILTER (WHERE r.ts < s.expires_at)
+FROM r JOIN sessions s ON s.token_hash = r.token_hash
+WHERE s.is_valid = false
+GROUP BY s.id, s.user_id
+"""
+
+EMAILS_TAKEN_SQL = """
+SELECT c.seq, c.email,
+       EXISTS (SELECT 1 FROM users u WHERE u.email = c.email AND u.id IS DISTINCT FROM c.user_id),
+       (SELECT CASE WHEN min(u.id) FILTER (WHERE u.id IS DISTINCT FROM c.user_id) IS NULL THEN NULL
+                    WHEN min(u.id) IS DISTINCT FROM c.user_id THEN min(u.id) ELSE max(u.id) END
+        FROM users u WHERE u.email = c.email)
+FROM account_commands c WHERE c.email IS NOT NULL
+"""

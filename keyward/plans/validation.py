@@ -36,3 +36,15 @@ def validate_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_role_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check every role permission-set edit."""
     return validation.validate_role_updates(read_table(spark, base_dir, "admin_commands"))
+
+
+# DuckDB SQL stating what validate_role_updates returns.
+VALIDATE_ROLE_UPDATES_SQL = """
+SELECT seq,
+       permission_ids IS NOT NULL AND coalesce(list_bool_and(list_transform(permission_ids, lambda x: coalesce(x > 0, false))), true),
+       CASE WHEN permission_ids IS NOT NULL
+                 AND coalesce(list_bool_and(list_transform(permission_ids, lambda x: coalesce(x > 0, false))), true)
+            THEN [] ELSE ['permission_ids'] END
+FROM admin_commands
+WHERE kind IN ('add_role_permissions', 'remove_role_permissions', 'set_role_permissions')
+"""
