@@ -84,6 +84,9 @@ def _json_int(doc: Column, path: str) -> Column:
     return F.get_json_object(doc, path).try_cast("bigint")
 
 
+HEADER_SCHEMA = "alg STRING, _corrupt_record STRING"
+CLAIMS_SCHEMA = "sub STRING, type STRING, iat STRING, exp STRING, _corrupt_record STRING"
+
 AUDIT_COLUMNS = ("verdict", "sub", "token_type", "user_id", "issued_at", "expires_at")
 
 
@@ -111,18 +114,24 @@ def with_token_audit(df: DataFrame, token: str, at: str, key: str, expected_type
         tmp + "sig": b64url_decode(F.col(tmp + "p2")),
         tmp + "expected": hmac_sha256(F.to_binary(F.concat(p0, F.lit("."), p1), F.lit("utf-8")), key),
     })
-    header, payload = F.col(tmp + "header"), F.col(tmp + "payload")
+    # One JSON parse per part; a corrupt-record column tells a JSON object from anything else.
+    corrupt = {"columnNameOfCorruptRecord": "_corrupt_record"}
+    staged = staged.withColumns({
+        tmp + "h": F.from_json(F.col(tmp + "header"), HEADER_SCHEMA, corrupt),
+        tmp + "c": F.from_json(F.col(tmp + "payload"), CLAIMS_SCHEMA, corrupt),
+    })
+    h, c = F.col(tmp + "h"), F.col(tmp + "c")
     staged = staged.withColumns({
         tmp + "formed": F.coalesce(
             F.col(token).isNotNull() & (F.col(tmp + "n") == 3)
-            & F.json_object_keys(header).isNotNull() & F.json_object_keys(payload).isNotNull()
+            & h.isNotNull() & h["_corrupt_record"].isNull() & c.isNotNull() & c["_corrupt_record"].isNull()
             & F.col(tmp + "sig").isNotNull(), F.lit(False)),
-        tmp + "alg_ok": F.coalesce(F.get_json_object(header, "$.alg") == F.lit("HS256"), F.lit(False)),
+        tmp + "alg_ok": F.coalesce(h["alg"] == F.lit("HS256"), F.lit(False)),
         tmp + "sig_ok": F.coalesce(F.col(tmp + "sig") == F.col(tmp + "expected"), F.lit(False)),
-        "sub": F.get_json_object(payload, "$.sub"),
-        "token_type": F.get_json_object(payload, "$.type"),
-        tmp + "iat": F.get_json_object(payload, "$.iat").try_cast("bigint"),
-        tmp + "exp": F.get_json_object(payload, "$.exp").try_cast("bigint"),
+        "sub": c["sub"],
+        "token_type": c["type"],
+        tmp + "iat": c["iat"].try_cast("bigint"),
+        tmp + "exp": c["exp"].try_cast("bigint"),
         tmp + "now": epoch_seconds(F.col(at)),
     })
     sub = F.col("sub")

@@ -74,3 +74,33 @@ def test_role_definition_batch_matches_sequential_replay(spark, request, folder)
     base = request.getfixturevalue(folder)
     outcomes, _ = admin.role_definition_batch(load_snapshot(spark, base), read_table(spark, base, "admin_commands"))
     assert {r.seq: (r.status, r.reason) for r in outcomes.collect()} == bruteforce.role_definitions(base)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_registration_validation_matches_python_rules(spark, request, folder):
+    from keyward.operators.validation import validate_registrations
+
+    base = request.getfixturevalue(folder)
+    got = {r.seq: (r.valid, tuple(r.error_fields), r.first_name, r.email)
+           for r in validate_registrations(read_table(spark, base, "account_commands")).collect()}
+    want = {}
+    for c in bruteforce.rows(base, "account_commands"):
+        if c["kind"] != "register":
+            continue
+        errors = []
+        for f in ("first_name", "last_name"):
+            if not bruteforce.name_ok(c[f]):
+                errors.append(f)
+        if c["middle_name"] is not None and not bruteforce.name_ok(c["middle_name"]):
+            errors.append("middle_name")
+        if not bruteforce.email_ok(c["email"]):
+            errors.append("email")
+        if not bruteforce.password_ok(c["password"]):
+            errors.append("password")
+        elif c["password_confirm"] != c["password"]:
+            errors.append("password_confirm")
+        errors.sort()
+        first = None if "first_name" in errors or c["first_name"] is None else c["first_name"].strip()
+        email = None if "email" in errors else bruteforce.norm_email(c["email"])
+        want[c["seq"]] = (not errors, tuple(errors), first, email)
+    assert got == want
