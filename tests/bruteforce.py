@@ -347,3 +347,81 @@ def role_definitions(base_dir: str):
         else:
             out[c["seq"]] = (200, "updated")
     return out
+
+
+def sign(sub: int, issued: int) -> str:
+    def enc(b: bytes) -> str:
+        return base64.urlsafe_b64encode(b).rstrip(b"=").decode()
+    head = enc(b'{"alg":"HS256","typ":"JWT"}')
+    body = enc(f'{{"sub":"{sub}","iat":{issued},"exp":{issued + 1800},"type":"access"}}'.encode())
+    mac = hmac.new(KEY.encode(), f"{head}.{body}".encode(), hashlib.sha256).digest()
+    return f"{head}.{body}.{enc(mac)}"
+
+
+def digest(token):
+    return None if token is None else hashlib.sha256(token.encode()).hexdigest()
+
+
+def session_events(base_dir: str):
+    users = {u["id"]: u for u in rows(base_dir, "users")}
+    by_email = {}
+    for u in users.values():
+        by_email.setdefault(u["email"], u)
+    sessions = {s["token_hash"]: dict(s) for s in rows(base_dir, "sessions")}
+    deleted = set()
+    seen = {}
+    for e in rows(base_dir, "auth_events"):
+        seen.setdefault(e["event_id"], e)
+    for e in sorted(seen.values(), key=lambda e: (e["ts"], e["event_id"])):
+        k, ts = e["kind"], e["ts"]
+        new = None
+        if k == "login":
+            u = by_email.get(e["email"])
+            if u and u["is_active"] is True and u["id"] not in deleted and e["password_ok"] is True:
+                new = (u["id"], digest(e["token"]))
+        elif k == "refresh":
+            verdict, uid = audit(e["token"], ts, "refresh")
+            if verdict == "ok" and uid in users and users[uid]["is_active"] is True and uid not in deleted:
+                secs = int((ts - dt.datetime(1970, 1, 1)).total_seconds() // 1)
+                new = (uid, digest(sign(uid, secs)))
+        elif k == "logout":
+            d = digest(e["token"])
+            if d in sessions:
+                sessions[d]["is_valid"] = False
+        elif k == "account_deleted":
+            deleted.add(e["user_id"])
+            for s in sessions.values():
+                if s["user_id"] == e["user_id"]:
+                    s["is_valid"] = False
+        if new and new[1] is not None and new[1] not in sessions:
+            sessions[new[1]] = {"user_id": new[0], "token_hash": new[1], "created_at": ts,
+                                "expires_at": ts + dt.timedelta(minutes=30), "is_valid": True}
+    return sessions
+
+
+def logins(base_dir: str):
+    users = {}
+    for u in rows(base_dir, "users"):
+        users.setdefault(u["email"], u)
+    stored = {s["token_hash"] for s in rows(base_dir, "sessions")}
+    seen = {}
+    for e in rows(base_dir, "auth_events"):
+        if e["kind"] == "login":
+            seen.setdefault(e["event_id"], e)
+    out = {}
+    for e in sorted(seen.values(), key=lambda e: (e["ts"], e["event_id"])):
+        u = users.get(e["email"]) if e["email"] is not None else None
+        if u is None:
+            out[e["event_id"]] = (401, "invalid_credentials", None)
+        elif u["is_active"] is not True:
+            out[e["event_id"]] = (401, "account_inactive", u["id"])
+        elif e["password_ok"] is not True:
+            out[e["event_id"]] = (401, "invalid_credentials", u["id"])
+        else:
+            d = digest(e["token"])
+            if d is None or d in stored:
+                out[e["event_id"]] = (409, "duplicate_token", u["id"])
+            else:
+                stored.add(d)
+                out[e["event_id"]] = (200, "ok", u["id"])
+    return out
