@@ -44,7 +44,8 @@ def clean_events(events: DataFrame) -> DataFrame:
                          token_digest(F.col("token")).alias("token_digest"))
 
 
-def auth_event_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def auth_event_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the authentication events into a clean table partitioned by event date.
 
     Repeated deliveries are dropped with watermarked state; the file sink's
@@ -52,7 +53,7 @@ def auth_event_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     checkpoint under ``out_dir``.
     """
     target = out_dir or fresh_dir(spark, "auth-events")
-    events = drop_repeated(log_stream(spark, base_dir, "auth_events"), "event_id")
+    events = drop_repeated(log_stream(spark, base_dir, "auth_events", max_files_per_trigger), "event_id")
     cleaned = clean_events(events).withColumn("day", F.to_date("ts"))
     run_to_end(cleaned.writeStream.format("parquet").partitionBy("day").option("path", f"{target}/table"),
                f"{target}/_checkpoint")

@@ -14,13 +14,15 @@ from keyward.streaming.common import ALLOWED_LATENESS, drop_repeated, log_stream
 BURST_THRESHOLD = 5
 
 
-def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on_batch=None) -> None:
+def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on_batch=None,
+                   max_files_per_trigger: int | None = None) -> None:
     """Decide every new request of the log, writing decisions under ``target/decisions``.
 
     The grant and session tables are reloaded for every micro-batch, so
     changes to them apply to the next requests decided.
     """
-    requests = drop_repeated(log_stream(spark, base_dir, "access_requests"), "request_id").drop("event_time")
+    requests = drop_repeated(log_stream(spark, base_dir, "access_requests", max_files_per_trigger),
+                             "request_id").drop("event_time")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         snap = load_snapshot(spark, base_dir)
@@ -33,10 +35,14 @@ def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on
 
 
 def authorize_request_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
-                             out_dir: str | None = None) -> DataFrame:
-    """Decide requests as they arrive, exactly once each; returns the decision sink's contents."""
+                             out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decide requests as they arrive, exactly once each; returns the decision sink's contents.
+
+    Rerunning with the same ``out_dir`` resumes from its checkpoint and
+    decides only requests not seen before.
+    """
     target = out_dir or fresh_dir(spark, "decision-stream")
-    _decide_stream(spark, base_dir, target, key)
+    _decide_stream(spark, base_dir, target, key, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(f"{target}/decisions").select("request_id", "status", "reason", "user_id")
 
 
@@ -45,7 +51,7 @@ def _hour(ts) -> F.Column:
 
 
 def request_outcome_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of decisions per status, kept current as requests arrive.
 
     After each micro-batch, the hours it touched are recounted exactly from
@@ -67,7 +73,7 @@ def request_outcome_stream(spark: SparkSession, base_dir: str, key: str = SIGNIN
                        F.count_distinct("client_ip").alias("clients")))
         overwrite_batch(counts, f"{target}/counts", batch_id)
 
-    _decide_stream(spark, base_dir, target, key, recount)
+    _decide_stream(spark, base_dir, target, key, recount, max_files_per_trigger)
     counts = spark.read.parquet(f"{target}/counts")
     latest = counts.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
     return counts.join(latest, ["window_start", "batch_id"]).select(
@@ -76,7 +82,7 @@ def request_outcome_stream(spark: SparkSession, base_dir: str, key: str = SIGNIN
 
 
 def failed_login_bursts(spark: SparkSession, base_dir: str, threshold: int = BURST_THRESHOLD,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Emails with at least ``threshold`` failed logins in a ten-minute window of event time.
 
     A watermarked streaming aggregation in update mode: each micro-batch
@@ -87,7 +93,8 @@ def failed_login_bursts(spark: SparkSession, base_dir: str, threshold: int = BUR
     target = out_dir or fresh_dir(spark, "login-bursts")
     users = read_table(spark, base_dir, "users").groupBy("email").agg(
         F.min_by(F.struct("id", "is_active"), "id").alias("account"))
-    events = drop_repeated(log_stream(spark, base_dir, "auth_events"), "event_id", ALLOWED_LATENESS)
+    events = drop_repeated(log_stream(spark, base_dir, "auth_events", max_files_per_trigger), "event_id",
+                           ALLOWED_LATENESS)
     logins = events.filter(F.col("kind") == F.lit("login")).join(users, "email", "left")
     failed = logins.filter(F.col("account").isNull()
                            | (F.coalesce("account.is_active", F.lit(False))
@@ -111,7 +118,7 @@ def failed_login_bursts(spark: SparkSession, base_dir: str, threshold: int = BUR
 
 
 def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the sessions table current from the authentication event stream.
 
     Each micro-batch appends its new events (repeated deliveries dropped) to
@@ -121,7 +128,8 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
     written under its batch id; the latest one is current.
     """
     target = out_dir or fresh_dir(spark, "session-stream")
-    events = drop_repeated(log_stream(spark, base_dir, "auth_events"), "event_id").drop("event_time")
+    events = drop_repeated(log_stream(spark, base_dir, "auth_events", max_files_per_trigger),
+                           "event_id").drop("event_time")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, f"{target}/events", batch_id)
