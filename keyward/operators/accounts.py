@@ -7,16 +7,17 @@ couples accounts, is decided by ``resolve_name_claims``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyward.operators.ordering import resolve_name_claims
+from keyward.operators.ordering import last_before, resolve_name_claims
 from keyward.operators.sessions import next_ids
 from keyward.operators.validation import validate_profile_updates, validate_registrations
 from keyward.sources.tables import Snapshot
 
 DEFAULT_ROLE_NAME = "user"
 PROFILE_FIELDS = ("first_name", "last_name", "middle_name", "email")
+NEVER = -(2 ** 62)
 
 
 def opaque_password_hash(user_id: Column, password: Column) -> Column:
@@ -94,19 +95,23 @@ def profile_update_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame
         "password_hash", F.when(F.col("password").isNotNull(), opaque_password_hash(F.col("user_id"), F.col("password"))))
     fields = (*PROFILE_FIELDS, "password_hash")
     touched = applied.select("user_id").distinct()
-    base = snap.users.join(touched.select(F.col("user_id").alias("id")), "id", "left_semi").select(
-        F.col("id").alias("user_id"), *[F.col(f).alias(f) for f in fields],
-                             F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("ts"))
-    timeline = base.unionByName(applied.select("user_id", *fields, "seq", "ts"))
-    w = Window.partitionBy("user_id").orderBy(F.col("seq").asc_nulls_first())
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    changes = [F.coalesce(F.col(f).isNotNull() & ~F.col(f).eqNullSafe(F.last(f, ignorenulls=True).over(before)),
-                          F.lit(False)) for f in fields]
-    per_cmd = timeline.withColumn("changed", F.greatest(*[c.cast("int") for c in changes]) == 1)
-    final = (per_cmd.groupBy("user_id")
-             .agg(*[F.max_by(f, F.when(F.col(f).isNotNull(), F.coalesce("seq", F.lit(-(2 ** 62))))).alias(f)
-                    for f in fields],
-                  F.max(F.when(F.col("changed") & F.col("seq").isNotNull(), F.col("ts"))).alias("changed_at")))
+    before = snap.users.join(touched.select(F.col("user_id").alias("id")), "id", "left_semi")
+
+    def long_form(df: DataFrame, seq: Column, ts: Column) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
+        return df.select(F.col("user_id"), seq.alias("seq"), ts.alias("ts"), pairs.alias("p")).select(
+            "user_id", "seq", "ts", "p.field", "p.value")
+
+    base = long_form(before.withColumnRenamed("id", "user_id"), F.lit(NEVER), F.lit(None).cast("timestamp_ntz"))
+    edits = long_form(applied, F.col("seq"), F.col("ts")).filter(F.col("value").isNotNull())
+    timeline = last_before(base.unionByName(edits), ["user_id", "field"], ["seq"], "value", "prev")
+    changed = (F.col("seq") != F.lit(NEVER)) & ~F.col("value").eqNullSafe(F.col("prev"))
+    per_field = timeline.groupBy("user_id", "field").agg(
+        F.max_by("value", F.when(F.col("value").isNotNull(), F.col("seq"))).alias("value"),
+        F.max(F.when(changed, F.col("ts"))).alias("changed_at"))
+    final = per_field.groupBy("user_id").agg(
+        *[F.max(F.when(F.col("field") == F.lit(f), F.col("value"))).alias(f) for f in fields],
+        F.max("changed_at").alias("changed_at"))
     users = (snap.users.alias("u").join(final.alias("f"), F.col("u.id") == F.col("f.user_id"), "left")
              .select("u.id",
                      *[F.coalesce(F.col(f"f.{f}"), F.col(f"u.{f}")).alias(f) for f in ("first_name", "last_name")],

@@ -21,6 +21,33 @@ from keyward.session import ensure_checkpoint_dir
 MAX_PASSES = 50
 
 
+def last_before(df: DataFrame, key: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` among rows of the same key strictly earlier in ``order``.
+
+    A segmented scan that never puts one key in one task. Rows are range
+    partitioned on (key, order), so a key holding a third of all rows spans
+    many partitions; each partition scans its own slice, and the last value
+    of every (partition, key) slice, a table of at most keys + partitions
+    rows, is carried into the following slices of the same key. ``order``
+    must be unique within a key.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in key + order])
+              .withColumn("__part", F.spark_partition_id()))
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    local_w = Window.partitionBy("__part", *key).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("__local", F.last(value, ignorenulls=True).over(local_w))
+    rank = F.struct(*[F.col(c) for c in order])
+    tails = ranged.groupBy("__part", *key).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), rank)).alias("__tail"))
+    carry_w = Window.partitionBy(*key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.withColumn("__carry", F.last("__tail", ignorenulls=True).over(carry_w)).drop("__tail")
+    return (scanned.join(carried, ["__part", *key], "left")
+            .withColumn(out, F.coalesce("__local", "__carry"))
+            .drop("__part", "__local", "__carry"))
+
+
 def _releases(initial: DataFrame, events: DataFrame) -> DataFrame:
     """Name releases implied by successful events: (seq, name, holder).
 
@@ -29,11 +56,12 @@ def _releases(initial: DataFrame, events: DataFrame) -> DataFrame:
     successful claim before, else its initial name.
     """
     ok = events.filter(F.col("ok"))
+    touched = initial.join(ok.select("holder").distinct(), "holder", "left_semi")
     states = (ok.select("holder", "seq", "name", "kind")
-              .unionByName(initial.select("holder", F.lit(None).cast("bigint").alias("seq"), "name",
+              .unionByName(touched.select("holder", F.lit(None).cast("bigint").alias("seq"), "name",
                                           F.lit("initial").alias("kind"))))
-    w = Window.partitionBy("holder").orderBy(F.col("seq").asc_nulls_first())
-    prev = states.withColumn("prev_name", F.lag("name").over(w))
+    states = states.withColumn("order", F.coalesce("seq", F.lit(-(2 ** 62))))
+    prev = last_before(states, ["holder"], ["order"], "name", "prev_name")
     return (prev.filter(F.col("seq").isNotNull() & F.col("prev_name").isNotNull()
                         & ((F.col("kind") == F.lit("release")) | (F.col("prev_name") != F.col("name"))))
             .select("seq", F.col("prev_name").alias("name"), "holder"))
@@ -71,8 +99,8 @@ def resolve_name_claims(initial: DataFrame, events: DataFrame) -> DataFrame:
         marker = (F.when(F.col("order") == 1, F.struct(F.lit(True).alias("free"),
                                                         F.lit(None).cast(holder_type).alias("by")))
                   .when(F.col("claim_ok"), F.struct(F.lit(False).alias("free"), F.col("holder").alias("by"))))
-        w = Window.partitionBy("name").orderBy("seq", "order").rowsBetween(Window.unboundedPreceding, -1)
-        before = (timeline.withColumn("state", F.last(marker, ignorenulls=True).over(w))
+        marked = timeline.withColumn("marker", marker)
+        before = (last_before(marked, ["name"], ["seq", "order"], "marker", "state")
                   .filter(F.col("order") == 0)
                   .join(first_holder, "name", "left"))
         held_by = (F.when(F.col("state").isNotNull(), F.when(~F.col("state.free"), F.col("state.by")))
