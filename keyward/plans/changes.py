@@ -35,6 +35,11 @@ def publish(spark: SparkSession, out_dir: str, result: DataFrame, tables: dict[s
     return written
 
 
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Rejected commands with their failed fields; validators never carry passwords."""
+    return checked.filter(~F.col("valid")).select("seq", "error_fields")
+
+
 def _inputs(spark, base_dir, log):
     return load_snapshot(spark, base_dir), read_table(spark, base_dir, log)
 
@@ -116,18 +121,24 @@ def baseline_reconcile(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def registration_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate sign-ups, create accounts and give them the default role."""
+    from keyward.operators.validation import validate_registrations
+
     snap, cmds = _inputs(spark, base_dir, "account_commands")
     outcomes, new_users, memberships = accounts.registration_batch(snap, cmds)
     tables = {"users": snap.users.unionByName(new_users),
-              "user_roles": snap.user_roles.unionByName(memberships)}
+              "user_roles": snap.user_roles.unionByName(memberships),
+              "quarantine": quarantined(validate_registrations(cmds))}
     return publish(spark, out_dir or fresh_dir(spark, "registrations"), outcomes, tables)
 
 
 def profile_update_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and apply profile updates."""
+    from keyward.operators.validation import validate_profile_updates
+
     snap, cmds = _inputs(spark, base_dir, "account_commands")
     outcomes, users = accounts.profile_update_batch(snap, cmds)
-    return publish(spark, out_dir or fresh_dir(spark, "profiles"), outcomes, {"users": users})
+    return publish(spark, out_dir or fresh_dir(spark, "profiles"), outcomes,
+                   {"users": users, "quarantine": quarantined(validate_profile_updates(cmds))})
 
 
 def account_lifecycle_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

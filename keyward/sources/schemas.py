@@ -47,3 +47,17 @@ LOG_TABLES = {
 }
 
 ALL_TABLES = {**SNAPSHOT_TABLES, **LOG_TABLES}
+
+
+def column_names(ddl: str) -> list[str]:
+    """Top-level column names of a schema written as DDL text."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names

@@ -55,3 +55,28 @@ def is_complete(spark: SparkSession, out_dir: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def load_written_snapshot(spark: SparkSession, folder: str, base_dir: str | None = None):
+    """Load a snapshot folder written by keyward, refusing one whose manifest is missing.
+
+    Tables the folder does not hold (a batch writes only what it changed) are
+    taken from ``base_dir`` when given.
+    """
+    from dataclasses import fields
+
+    from keyward.sources.tables import Snapshot, read_table
+
+    if not is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} has no manifest: the run that wrote it did not finish")
+    listed = {r.table_name for r in spark.read.schema("table_name STRING, rows BIGINT")
+              .json(f"{folder.rstrip('/')}/{MANIFEST}").collect()}
+    tables = {}
+    for f in fields(Snapshot):
+        if f.name in listed:
+            tables[f.name] = read_table(spark, folder, f.name)
+        elif base_dir is not None:
+            tables[f.name] = read_table(spark, base_dir, f.name)
+        else:
+            raise FileNotFoundError(f"{folder} does not hold table {f.name}")
+    return Snapshot(**tables)

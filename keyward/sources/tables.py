@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyward.sources.schemas import ALL_TABLES
+from keyward.sources.schemas import ALL_TABLES, column_names
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,8 +19,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(ALL_TABLES[name]).parquet(table_path(base_dir, name))
+    """Read one table of a data folder with its declared schema (partition columns are not returned)."""
+    ddl = ALL_TABLES[name]
+    return spark.read.schema(ddl).parquet(table_path(base_dir, name)).select(*column_names(ddl))
 
 
 @dataclass(frozen=True)
