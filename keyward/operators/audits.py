@@ -173,3 +173,55 @@ def constraint_violations(snap: Snapshot) -> DataFrame:
             orphans = tables[table].filter(F.col(col).isNotNull()).join(parent_ids, col, "left_anti")
             emit(table, f"fk:{col}", orphans, _key_text(PRIMARY_KEYS[table]))
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def subject_session_mismatch(sessions: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """Requests whose validly signed token is stored for a session of a different account.
+
+    Authentication trusts the token's subject and never compares it with the
+    stored session's account; this lists every request where the two differ,
+    whatever the session's state. One row per distinct request: request_id,
+    ts, token_user_id, session_id, session_user_id.
+    """
+    from keyward.operators.decisions import audited_requests
+
+    stored = (sessions.groupBy("token_hash")
+              .agg(F.max_by(F.struct("id", "user_id"), F.struct("expires_at", "id")).alias("s"))
+              .select(F.col("token_hash").alias("token_digest"), F.col("s.id").alias("session_id"),
+                      F.col("s.user_id").alias("session_user_id")))
+    ok = (audited_requests(requests.filter(F.col("authorization").startswith("Bearer ")), key)
+          .filter(F.col("verdict") == F.lit("ok"))
+          .select("request_id", "ts", F.col("user_id").alias("token_user_id"), "token_digest"))
+    return (ok.join(stored, "token_digest")
+            .filter(~F.col("session_user_id").eqNullSafe(F.col("token_user_id")))
+            .select("request_id", "ts", "token_user_id", "session_id", "session_user_id"))
+
+
+def peak_concurrent_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """Each account's largest number of simultaneously open sessions, and when it was first reached.
+
+    A session counts as open on [created_at, expires_at) unless it was
+    logged out (is_valid false), whose end time is not recorded; rows
+    without created_at are skipped. A sweep line over +1/-1 events, summed
+    per account with a range-partitioned running total, so a heavy account
+    never lands in one task. Accounts missing from users are included (their
+    sessions still exist). Columns: user_id, known_account, peak_sessions,
+    first_peak_at.
+    """
+    from keyward.operators.ordering import running_total
+
+    open_ = sessions.filter(F.col("created_at").isNotNull() & F.col("expires_at").isNotNull()
+                            & ~F.coalesce(F.col("is_valid") == F.lit(False), F.lit(False)))
+    # Ends sort before starts at the same instant, since intervals are half-open.
+    events = (open_.select("user_id", F.col("created_at").alias("at"), F.lit(1).alias("delta"),
+                           F.lit(1).alias("kind"), "id")
+              .unionByName(open_.select("user_id", F.col("expires_at").alias("at"), F.lit(-1).alias("delta"),
+                                        F.lit(0).alias("kind"), "id")))
+    summed = running_total(events, ["user_id"], ["at", "kind", "id"], "delta", "open_now")
+    peaks = summed.groupBy("user_id").agg(
+        F.max("open_now").alias("peak_sessions"),
+        F.min_by("at", F.struct(-F.col("open_now"), F.col("at"))).alias("first_peak_at"))
+    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("known_account"))
+    return (peaks.join(known, "user_id", "left")
+            .select("user_id", F.coalesce("known_account", F.lit(False)).alias("known_account"),
+                    F.col("peak_sessions").cast("bigint"), "first_peak_at"))

@@ -48,6 +48,28 @@ def last_before(df: DataFrame, key: list[str], order: list[str], value: str, out
             .drop("__part", "__local", "__carry"))
 
 
+def running_total(df: DataFrame, key: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same key up to and including this one in ``order``.
+
+    The same segmented scan as ``last_before``: range partitions on
+    (key, order), a local running sum per slice, plus the totals of the
+    earlier slices of the key. ``order`` must be unique within a key.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in key + order])
+              .withColumn("__part", F.spark_partition_id()))
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    local_w = Window.partitionBy("__part", *key).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = ranged.withColumn("__local", F.sum(value).over(local_w))
+    totals = ranged.groupBy("__part", *key).agg(F.sum(value).alias("__total"))
+    carry_w = Window.partitionBy(*key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumn("__carry", F.sum("__total").over(carry_w)).drop("__total")
+    return (scanned.join(carried, ["__part", *key], "left")
+            .withColumn(out, F.col("__local") + F.coalesce("__carry", F.lit(0)))
+            .drop("__part", "__local", "__carry"))
+
+
 def _releases(initial: DataFrame, events: DataFrame) -> DataFrame:
     """Name releases implied by successful events: (seq, name, holder).
 

@@ -360,3 +360,15 @@ SELECT c.seq, c.email,
         FROM users u WHERE u.email = c.email)
 FROM account_commands c WHERE c.email IS NOT NULL
 """
+
+
+def subject_session_mismatch(spark: SparkSession, base_dir: str, key: str = "throwaway-signing-key-0001") -> DataFrame:
+    """Requests whose signed token belongs to a stored session of another account."""
+    return audits.subject_session_mismatch(read_table(spark, base_dir, "sessions"),
+                                           read_table(spark, base_dir, "access_requests"), key)
+
+
+def peak_concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's largest number of simultaneously open sessions."""
+    return audits.peak_concurrent_sessions(read_table(spark, base_dir, "sessions"),
+                                           read_table(spark, base_dir, "users"))
