@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyward.functions.joins import bounded_broadcast
 from keyward.functions.text import trim_unicode
-from keyward.operators.ordering import resolve_name_claims
+from keyward.operators.ordering import last_before, resolve_name_claims
 from keyward.operators.sessions import next_ids
 from keyward.operators.validation import validate_permissions, validate_role_updates, validate_roles
 from keyward.sources.tables import Snapshot
 
 NEVER = -(2 ** 62)
+FOREVER = 2 ** 62
 
 
 def _status(reason: Column, codes: dict[str, int]) -> Column:
@@ -59,16 +59,36 @@ def _resolve_accounts(users: DataFrame, cmds: DataFrame) -> DataFrame:
             .drop("by_id", "by_email"))
 
 
-def membership_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Assign and revoke roles by id or by email and exact role name. Returns (outcomes, user_roles')."""
+def _as_of(cmds: DataFrame, spans: DataFrame, on: list[str], picked: str, alias: str) -> DataFrame:
+    """For each command, the ``picked`` id whose span [start, end) on ``on`` contains the command's seq."""
+    hits = (cmds.select("seq", *on).join(spans, on)
+            .filter((F.col("start") < F.col("seq")) & (F.col("seq") < F.col("end")))
+            .groupBy("seq").agg(F.min(picked).alias(alias)))
+    return cmds.join(hits, "seq", "left")
+
+
+def membership_batch(snap: Snapshot, commands: DataFrame, role_lifetimes: DataFrame | None = None,
+                     name_spans: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Assign and revoke roles by id or by email and exact role name. Returns (outcomes, user_roles').
+
+    With ``role_lifetimes`` and ``name_spans`` (from ``role_changes``) roles
+    are resolved as they stand at each command's seq, for a replay
+    interleaved with role definitions; otherwise against ``snap.roles``.
+    """
     cmds = commands.filter(F.col("kind").isin("assign_role", "revoke_role")).select(
         "seq", "ts", "kind", "user_id", "email", "role_id", "role_name")
-    roles_by_id = bounded_broadcast(snap.roles.select(F.col("id").alias("role_id"), F.col("id").alias("rid")))
-    roles_by_name = bounded_broadcast(snap.roles.groupBy(F.col("name").alias("role_name"))
-                                      .agg(F.min("id").alias("rname")))
-    resolved = (_resolve_accounts(snap.users, cmds).join(roles_by_id, "role_id", "left")
-                .join(roles_by_name, "role_name", "left")
-                .withColumn("role", F.when(F.col("role_id").isNotNull(), F.col("rid")).otherwise(F.col("rname"))))
+    if role_lifetimes is None:
+        role_lifetimes = snap.roles.select(F.col("id").alias("role_id"), F.lit(NEVER).alias("born"),
+                                           F.lit(FOREVER).alias("died"))
+        name_spans = snap.roles.select(F.col("id").alias("role_id"), "name", F.lit(NEVER).alias("start"),
+                                       F.lit(FOREVER).alias("end"))
+    by_id = role_lifetimes.select("role_id", F.col("role_id").alias("rid"), F.col("born").alias("start"),
+                                  F.col("died").alias("end"))
+    by_name = name_spans.select(F.col("name").alias("role_name"), F.col("role_id").alias("rname"), "start", "end")
+    resolved = _as_of(_as_of(_resolve_accounts(snap.users, cmds), by_id, ["role_id"], "rid", "rid"),
+                      by_name, ["role_name"], "rname", "rname")
+    resolved = resolved.withColumn(
+        "role", F.when(F.col("role_id").isNotNull(), F.col("rid")).otherwise(F.col("rname")))
     reason = (F.when(F.col("account").isNull(), F.lit("user_not_found"))
               .when(F.col("role").isNull(), F.lit("role_not_found")).otherwise(F.lit("ok")))
     decided = resolved.withColumn("reason", reason)
@@ -82,16 +102,28 @@ def membership_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Da
     return outcomes, apply_pair_changes(snap.user_roles, changes, "user_id", "role_id", "assigned_at")
 
 
-def direct_grant_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Grant and revoke direct permissions by id or exact (resource, action). Returns (outcomes, user_permissions')."""
+def direct_grant_batch(snap: Snapshot, commands: DataFrame,
+                       permission_lifetimes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Grant and revoke direct permissions by id or exact (resource, action). Returns (outcomes, user_permissions').
+
+    With ``permission_lifetimes`` (from ``catalog_changes``) permissions are
+    resolved as they stand at each command's seq; otherwise against
+    ``snap.permissions``.
+    """
     cmds = commands.filter(F.col("kind").isin("grant_permission", "revoke_permission")).select(
         "seq", "ts", "kind", "user_id", "email", "permission_id", "resource", "action")
-    by_id = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id"), F.col("id").alias("pid")))
-    by_pair = bounded_broadcast(snap.permissions.groupBy("resource", "action").agg(F.min("id").alias("ppair")))
-    resolved = (_resolve_accounts(snap.users, cmds).join(by_id, "permission_id", "left")
-                .join(by_pair, ["resource", "action"], "left")
-                .withColumn("perm", F.when(F.col("permission_id").isNotNull(), F.col("pid"))
-                            .otherwise(F.col("ppair"))))
+    if permission_lifetimes is None:
+        permission_lifetimes = snap.permissions.select(
+            F.col("id").alias("permission_id"), "resource", "action", F.lit(NEVER).alias("born"),
+            F.lit(FOREVER).alias("died"))
+    spans = permission_lifetimes.select("permission_id", "resource", "action", F.col("born").alias("start"),
+                                        F.col("died").alias("end"))
+    by_id = spans.select("permission_id", F.col("permission_id").alias("pid"), "start", "end")
+    by_pair = spans.select("resource", "action", F.col("permission_id").alias("ppair"), "start", "end")
+    resolved = _as_of(_as_of(_resolve_accounts(snap.users, cmds), by_id, ["permission_id"], "pid", "pid"),
+                      by_pair, ["resource", "action"], "ppair", "ppair")
+    resolved = resolved.withColumn(
+        "perm", F.when(F.col("permission_id").isNotNull(), F.col("pid")).otherwise(F.col("ppair")))
     reason = (F.when(F.col("account").isNull(), F.lit("user_not_found"))
               .when(F.col("perm").isNull(), F.lit("permission_not_found")).otherwise(F.lit("ok")))
     decided = resolved.withColumn("reason", reason)
@@ -108,10 +140,21 @@ def direct_grant_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame,
 def permission_catalog_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapshot]:
     """Create and delete permissions in seq order, cascading deletions to role and direct grants.
 
+    Returns (outcomes, snapshot'); see ``catalog_changes``.
+    """
+    outcomes, after, _ = catalog_changes(snap, commands)
+    return outcomes, after
+
+
+def catalog_changes(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapshot, DataFrame]:
+    """Apply permission creations and deletions; also report each permission's lifetime.
+
     A deletion of a present id succeeds the first time. A valid creation of
     pair P succeeds when P has no live permission at that point: every
     existing permission with pair P was deleted earlier and no earlier
-    creation of P succeeded. Returns (outcomes, snapshot').
+    creation of P succeeded. Returns (outcomes, snapshot', lifetimes), where
+    lifetimes gives each permission id's (resource, action) and the seq span
+    (born, died) in which it exists.
     """
     cmds = commands.filter(F.col("kind").isin("create_permission", "delete_permission")).select(
         "seq", "ts", "kind", "permission_id", "description")
@@ -143,10 +186,15 @@ def permission_catalog_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataF
     removed = delete_out.filter(F.col("reason") == "deleted").select("permission_id")
     permissions = (snap.permissions.join(removed.select(F.col("permission_id").alias("id")), "id", "left_anti")
                    .unionByName(created.select("id", "resource", "action", "description")))
+    lifetimes = (present.join(first_delete.join(removed, "permission_id", "left_semi"), "permission_id", "left")
+                 .select("permission_id", "resource", "action", F.lit(NEVER).alias("born"),
+                         F.coalesce("deleted_at", F.lit(FOREVER)).alias("died"))
+                 .unionByName(created.select(F.col("id").alias("permission_id"), "resource", "action",
+                                             F.col("seq").alias("born"), F.lit(FOREVER).alias("died"))))
     return outcomes, snap.with_tables(
         permissions=permissions,
         role_permissions=snap.role_permissions.join(removed, "permission_id", "left_anti"),
-        user_permissions=snap.user_permissions.join(removed, "permission_id", "left_anti"))
+        user_permissions=snap.user_permissions.join(removed, "permission_id", "left_anti")), lifetimes
 
 
 ROLE_KINDS = ("create_role", "update_role", "delete_role",
@@ -154,11 +202,19 @@ ROLE_KINDS = ("create_role", "update_role", "delete_role",
 
 
 def role_definition_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapshot]:
+    """Create, rename, delete roles and edit their permission sets in seq order; see ``role_changes``."""
+    outcomes, after, _, _ = role_changes(snap, commands)
+    return outcomes, after
+
+
+def role_changes(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapshot, DataFrame, DataFrame]:
     """Create, rename, delete roles and edit their permission sets in seq order.
 
     Returns (outcomes, snapshot with roles, role_permissions and user_roles
-    changed). Role-name uniqueness across creations, renames and deletions is
-    decided by ``resolve_name_claims``.
+    changed, role lifetimes (role_id, born, died), name spans (role_id, name,
+    start, end): which role holds each name between which seqs). Role-name
+    uniqueness across creations, renames and deletions is decided by
+    ``resolve_name_claims``.
     """
     cmds = commands.filter(F.col("kind").isin(*ROLE_KINDS)).select(
         "seq", "ts", "kind", "role_id", "permission_ids", "name", "description")
@@ -191,7 +247,8 @@ def role_definition_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFram
                      .select("seq", F.col("role_id").alias("holder"), F.lit(None).cast("string").alias("name"),
                              F.lit("release").alias("kind"))))
     initial = snap.roles.select(F.col("id").alias("holder"), "name")
-    claims = resolve_name_claims(initial, claim_events).select("seq", F.col("ok").alias("name_ok"))
+    resolved = resolve_name_claims(initial, claim_events)
+    claims = resolved.select("seq", F.col("ok").alias("name_ok"))
 
     created_ok = creates.filter(F.col("valid")).join(claims, "seq").filter(F.col("name_ok"))
     new_roles = next_ids(snap.roles, created_ok, "seq")
@@ -249,6 +306,48 @@ def role_definition_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFram
              .unionByName(toggles.filter(F.col("held")).select("role_id", "pid"))
              .join(deleted, "role_id", "left_anti")
              .select("role_id", F.col("pid").alias("permission_id")))
+    lifetimes = (snap.roles.select(F.col("id").alias("role_id"))
+                 .join(done.filter(F.col("kind") == F.lit("delete_role")).groupBy("role_id")
+                       .agg(F.min("seq").alias("died")), "role_id", "left")
+                 .select("role_id", F.lit(NEVER).alias("born"), F.coalesce("died", F.lit(FOREVER)).alias("died"))
+                 .unionByName(new_roles.select(F.col("id").alias("role_id"), F.col("seq").alias("born"),
+                                               F.lit(FOREVER).alias("died"))))
+    holder_ids = new_roles.select((-F.col("seq")).alias("holder"), F.col("id").alias("role_id"))
+    steps = (resolved.filter(F.col("ok")).select("holder", F.col("seq").alias("start"), "name")
+             .unionByName(initial.select("holder", F.lit(NEVER).alias("start"), "name")))
+    following = last_before(steps.withColumn("back", -F.col("start")), ["holder"], ["back"], "start", "end")
+    spans = (following.filter(F.col("name").isNotNull())
+             .join(holder_ids, "holder", "left")
+             .select(F.coalesce("role_id", "holder").alias("role_id"), "name", "start",
+                     F.coalesce("end", F.lit(FOREVER)).alias("end")))
     return outcomes, snap.with_tables(
         roles=roles, role_permissions=links,
-        user_roles=snap.user_roles.join(deleted, "role_id", "left_anti"))
+        user_roles=snap.user_roles.join(deleted, "role_id", "left_anti")), lifetimes, spans
+
+
+def admin_command_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapshot]:
+    """Replay the whole administrative log in seq order, all twelve kinds interleaved.
+
+    Catalog and role commands do not depend on memberships or grants, so
+    they are applied first, keeping the seq span in which every permission,
+    role and role name exists. Membership and grant commands then resolve
+    their role and permission references as they stand at their own seq, and
+    deletions cascade at the end to memberships, role links and grants.
+    Returns (outcomes (seq, status, reason), snapshot').
+    """
+    out_catalog, after_catalog, permission_spans = catalog_changes(snap, commands)
+    out_roles, after_roles, role_spans, name_spans = role_changes(snap, commands)
+    out_members, user_roles = membership_batch(snap, commands, role_spans, name_spans)
+    out_grants, grants = direct_grant_batch(snap, commands, permission_spans)
+    dead_roles = role_spans.filter(F.col("died") < F.lit(FOREVER)).select("role_id")
+    dead_perms = permission_spans.filter(F.col("died") < F.lit(FOREVER)).select("permission_id")
+    outcomes = (out_catalog.select("seq", "status", "reason")
+                .unionByName(out_roles.select("seq", "status", "reason"))
+                .unionByName(out_members.select("seq", "status", "reason"))
+                .unionByName(out_grants.select("seq", "status", "reason")))
+    return outcomes, snap.with_tables(
+        permissions=after_catalog.permissions,
+        roles=after_roles.roles,
+        role_permissions=after_roles.role_permissions.join(dead_perms, "permission_id", "left_anti"),
+        user_roles=user_roles.join(dead_roles, "role_id", "left_anti"),
+        user_permissions=grants.join(dead_perms, "permission_id", "left_anti"))

@@ -75,23 +75,10 @@ def role_definition_batch(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def admin_command_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the whole administrative log: catalog, then role definitions, memberships and grants.
-
-    Each family of commands is applied in seq order against the tables left
-    by the families before it; see the README for how this differs from a
-    strict interleaving across families.
-    """
+    """Replay the whole administrative log in seq order; writes the five changed tables."""
     snap, cmds = _inputs(spark, base_dir, "admin_commands")
-    out1, snap = admin.permission_catalog_batch(snap, cmds)
-    out2, snap = admin.role_definition_batch(snap, cmds)
-    out3, user_roles = admin.membership_batch(snap, cmds)
-    out4, grants = admin.direct_grant_batch(snap, cmds)
-    snap = snap.with_tables(user_roles=user_roles, user_permissions=grants)
-    outcomes = (out1.select("seq", "status", "reason")
-                .unionByName(out2.select("seq", "status", "reason"))
-                .unionByName(out3.select("seq", "status", "reason"))
-                .unionByName(out4.select("seq", "status", "reason")))
-    tables = {k: v for k, v in snap.tables().items() if k != "sessions" and k != "users"}
+    outcomes, after = admin.admin_command_batch(snap, cmds)
+    tables = {k: v for k, v in after.tables().items() if k not in ("sessions", "users")}
     return publish(spark, out_dir or fresh_dir(spark, "admin"), outcomes, tables)
 
 

@@ -425,3 +425,84 @@ def logins(base_dir: str):
                 stored.add(d)
                 out[e["event_id"]] = (200, "ok", u["id"])
     return out
+
+
+def admin_log(base_dir: str):
+    """The whole administrative log applied command by command; new ids are -seq placeholders."""
+    users = {u["id"]: u for u in rows(base_dir, "users")}
+    perms = {p["id"]: (p["resource"], p["action"]) for p in rows(base_dir, "permissions")}
+    roles = {r["id"]: r["name"] for r in rows(base_dir, "roles")}
+    links = {(x["role_id"], x["permission_id"]) for x in rows(base_dir, "role_permissions")}
+    members = {(m["user_id"], m["role_id"]): m["assigned_at"] for m in rows(base_dir, "user_roles")}
+    grants_ = {(g["user_id"], g["permission_id"]): g["granted_at"] for g in rows(base_dir, "user_permissions")}
+    catalog_out = permission_catalog(base_dir)
+    role_out = role_definitions(base_dir)
+    out = {}
+    for c in sorted(rows(base_dir, "admin_commands"), key=lambda c: c["seq"]):
+        k, seq = c["kind"], c["seq"]
+        if k in ("create_permission", "delete_permission"):
+            out[seq] = catalog_out[seq]
+            if out[seq][1] == "created":
+                perms[-seq] = (c["resource"].strip(), c["action"].strip().lower())
+            elif out[seq][1] == "deleted":
+                pid = c["permission_id"]
+                del perms[pid]
+                links = {x for x in links if x[1] != pid}
+                grants_ = {x: v for x, v in grants_.items() if x[1] != pid}
+        elif k in ("create_role", "update_role", "delete_role", "add_role_permissions",
+                   "remove_role_permissions", "set_role_permissions"):
+            out[seq] = role_out[seq]
+            if out[seq][0] >= 400:
+                continue
+            rid = c["role_id"]
+            known = {i for i in (c["permission_ids"] or []) if i is not None and i > 0 and i in perms}
+            if k == "create_role":
+                roles[-seq] = c["name"].strip()
+                links |= {(-seq, i) for i in known}
+            elif k == "update_role" and c["name"] is not None:
+                roles[rid] = c["name"].strip()
+            elif k == "delete_role":
+                del roles[rid]
+                links = {x for x in links if x[0] != rid}
+                members = {x: v for x, v in members.items() if x[1] != rid}
+            elif k == "add_role_permissions":
+                links |= {(rid, i) for i in known}
+            elif k == "remove_role_permissions":
+                links -= {(rid, i) for i in known}
+            elif k == "set_role_permissions":
+                links = {x for x in links if x[0] != rid} | {(rid, i) for i in known}
+        elif k in ("assign_role", "revoke_role"):
+            uid = _account(users, c)
+            if c["role_id"] is not None:
+                rid = c["role_id"] if c["role_id"] in roles else None
+            else:
+                named = [i for i, n in roles.items() if n == c["role_name"]]
+                rid = named[0] if named else None
+            if uid is None:
+                out[seq] = (404, "user_not_found")
+            elif rid is None:
+                out[seq] = (404, "role_not_found")
+            else:
+                out[seq] = (200, "ok")
+                if k == "assign_role":
+                    members.setdefault((uid, rid), c["ts"])
+                else:
+                    members.pop((uid, rid), None)
+        elif k in ("grant_permission", "revoke_permission"):
+            uid = _account(users, c)
+            if c["permission_id"] is not None:
+                pid = c["permission_id"] if c["permission_id"] in perms else None
+            else:
+                ids = [i for i, p in perms.items() if p == (c["resource"], c["action"])]
+                pid = min(ids) if ids else None
+            if uid is None:
+                out[seq] = (404, "user_not_found")
+            elif pid is None:
+                out[seq] = (404, "permission_not_found")
+            else:
+                out[seq] = (200, "ok")
+                if k == "grant_permission":
+                    grants_.setdefault((uid, pid), c["ts"])
+                else:
+                    grants_.pop((uid, pid), None)
+    return out, members, grants_, links

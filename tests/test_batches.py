@@ -104,3 +104,26 @@ def test_registration_validation_matches_python_rules(spark, request, folder):
         email = None if "email" in errors else bruteforce.norm_email(c["email"])
         want[c["seq"]] = (not errors, tuple(errors), first, email)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_mixed_admin_log_matches_sequential_replay(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    outcomes, after = admin.admin_command_batch(load_snapshot(spark, base), read_table(spark, base, "admin_commands"))
+    want_out, members, grants, links = bruteforce.admin_log(base)
+    assert {r.seq: (r.status, r.reason) for r in outcomes.collect()} == want_out
+    top_role = max(r["id"] for r in bruteforce.rows(base, "roles"))
+    top_perm = max(p["id"] for p in bruteforce.rows(base, "permissions"))
+
+    def original(pairs, top):
+        return {k: v for k, v in pairs.items() if 0 < k[1] <= top}
+
+    got_members = {(r.user_id, r.role_id): r.assigned_at for r in after.user_roles.collect()}
+    assert original(got_members, top_role) == original(members, top_role)
+    assert len(got_members) == len(members)
+    got_grants = {(r.user_id, r.permission_id): r.granted_at for r in after.user_permissions.collect()}
+    assert original(got_grants, top_perm) == original(grants, top_perm)
+    assert len(got_grants) == len(grants)
+    got_links = {(r.role_id, r.permission_id) for r in after.role_permissions.collect()}
+    assert {x for x in got_links if 0 < x[0] <= top_role} == {x for x in links if 0 < x[0] <= top_role}
+    assert len(got_links) == len(links)
