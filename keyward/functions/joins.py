@@ -18,14 +18,31 @@ BROADCAST_MAX_ROWS = 200_000
 _checked: dict[int, bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    key = df.semanticHash()
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counts at most max_rows + 1 rows, once per plan."""
+    key = (df.semanticHash(), max_rows)
     small = _checked.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
         _checked[key] = small
-    return F.broadcast(df) if small else df
+    return small
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def salted_join(big: DataFrame, wide: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Equi-join on a low-cardinality ``key`` without one task per key value.
+
+    Rows of ``wide`` get a salt from a hash of all their columns; each row of
+    ``big`` is repeated once per salt, so every (key, salt) pair is its own
+    join partition. The output is the same as the plain join.
+    """
+    salted = wide.withColumn("__salt", F.pmod(F.xxhash64(*wide.columns), F.lit(buckets)))
+    spread_big = big.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread_big.join(salted, [key, "__salt"]).drop("__salt")
 
 
 def spread(df: DataFrame) -> DataFrame:

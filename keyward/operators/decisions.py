@@ -183,21 +183,26 @@ def classify_refreshes(users: DataFrame, events: DataFrame, key: str = SIGNING_K
     return decided.unionByName(bad)
 
 
-def gated_read(decisions: DataFrame, records: DataFrame) -> DataFrame:
+def gated_read(decisions: DataFrame, records: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Every protected record of the requested kind for each allowed read request.
 
-    The join key has only three values, so a shuffle join would put all
-    requests of one kind in one task; the protected datasets are broadcast
-    instead, after their size is checked.
+    The join key has only three values, so a plain shuffle join would put all
+    requests of one kind in one task. The protected datasets are broadcast
+    when their size allows; beyond that the join is salted over
+    ``salt_buckets`` partitions per kind.
     """
-    from keyward.functions.joins import bounded_broadcast
+    from keyward.functions.joins import fits_broadcast, salted_join
     from keyward.functions.timefmt import iso8601
 
     allowed = decisions.filter(
         (F.col("status") == 200) & (F.col("gate") == F.lit("permission")) & (F.col("action") == F.lit("read"))
         & F.col("resource").isin("documents", "projects", "reports")
     ).select("request_id", F.col("resource").alias("kind"))
-    return allowed.join(bounded_broadcast(records), "kind").select(
+    if fits_broadcast(records):
+        joined = allowed.join(F.broadcast(records), "kind")
+    else:
+        joined = salted_join(allowed, records, "kind", salt_buckets)
+    return joined.select(
         "request_id", F.col("id").alias("record_id"), "kind", "title", "body", "owner",
         F.when(F.col("kind") == F.lit("projects"), F.col("status")).alias("status"),
         iso8601(F.col("created_at")).alias("created_at"))

@@ -5,6 +5,7 @@ import datetime as dt
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyward.plans import decisions as jobs
 from keyward.plans import reports
@@ -128,3 +129,19 @@ def test_retention_counts(spark, sf001):
              and s["created_at"] < as_of - dt.timedelta(days=7)]
     assert (row.removed_expired, row.removed_invalid, row.kept) == (
         len(expired), len(stale), len(sessions) - len(expired) - len(stale))
+
+
+def test_salted_gated_read_equals_broadcast_join(spark, sf001):
+    from keyward.functions import joins
+    from keyward.operators.decisions import authorize_requests, gated_read
+    from keyward.sources.tables import load_snapshot, read_table
+
+    decided = authorize_requests(load_snapshot(spark, sf001), read_table(spark, sf001, "access_requests"))
+    records = read_table(spark, sf001, "protected_records")
+    plain = gated_read(decided, records).collect()
+    salted = joins.salted_join(decided.filter("status = 200").select("request_id", F.col("resource").alias("kind")),
+                               records, "kind", 8)
+    assert {(r.request_id, r.record_id) for r in plain} == {
+        (r.request_id, r.id) for r in salted.filter(F.col("kind").isin("documents", "projects", "reports"))
+        .join(decided.filter("gate = 'permission' AND action = 'read'").select("request_id"), "request_id")
+        .collect()}
