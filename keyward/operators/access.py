@@ -91,14 +91,23 @@ def admin_accounts(snap: Snapshot) -> DataFrame:
         "user_id", "email", "is_active", F.col("admin_roles").cast("bigint"))
 
 
-def access_profiles(snap: Snapshot) -> DataFrame:
+def access_profiles(snap: Snapshot, only: DataFrame | None = None) -> DataFrame:
     """One row per users row: what authentication and authorisation need to know about it.
 
+    ``only`` (a DataFrame with a user_id column) narrows the accounts, and so
+    the grant expansion, to those ids before any join.
+
     Columns: user_id, is_active, is_admin, granted (array of (resource, action)
     structs of its effective permissions). The per-account array is bounded by
     the size of the permission catalog. All three inputs are keyed by user_id,
     so they join on a single shared partitioning.
     """
+    if only is not None:
+        ids = only.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+        snap = snap.with_tables(
+            users=snap.users.join(ids.select(F.col("user_id").alias("id")), "id", "left_semi"),
+            user_roles=snap.user_roles.join(ids, "user_id", "left_semi"),
+            user_permissions=snap.user_permissions.join(ids, "user_id", "left_semi"))
     granted = (effective_permissions(snap)
                .groupBy("user_id")
                .agg(F.collect_set(F.struct("resource", "action")).alias("granted")))

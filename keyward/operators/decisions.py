@@ -68,11 +68,18 @@ def _gate_passes(gate: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def authorize_requests(snap: Snapshot, requests: DataFrame, key: str = SIGNING_KEY_DEFAULT) -> DataFrame:
+def authorize_requests(snap: Snapshot, requests: DataFrame, key: str = SIGNING_KEY_DEFAULT,
+                       sessions_from=None, narrow: bool = False) -> DataFrame:
     """Decide every distinct request: status 200/401/403 with the first failing reason.
 
     Output columns: request_id, ts, client_ip, gate, resource, action, status,
     reason, user_id (the token's subject once the token passed, else NULL).
+
+    ``sessions_from`` (the earliest request time, if known) drops sessions
+    that expired before it; the filter reaches the Parquet scan, and prunes
+    whole partitions of an expiry-partitioned sessions table. ``narrow``
+    builds access profiles only for the subjects of these requests, which
+    pays off for small batches such as stream micro-batches.
     """
     audited = audited_requests(requests, key)
     keep = ["request_id", "ts", "client_ip", "gate", "resource", "action"]
@@ -83,10 +90,13 @@ def authorize_requests(snap: Snapshot, requests: DataFrame, key: str = SIGNING_K
         F.coalesce("header_failure", F.lit("invalid_token")).alias("reason"),
         F.lit(None).cast("bigint").alias("user_id"))
 
-    live = live_session_digests(snap.sessions).select(
-        F.col("token_hash").alias("token_digest"), "live_until")
-    profiles = access_profiles(snap).withColumn("known", F.lit(True))
-    passed = (audited.filter(token_ok).select(*keep, "user_id", "token_digest")
+    sessions = snap.sessions
+    if sessions_from is not None:
+        sessions = sessions.filter(F.col("expires_at") > F.lit(sessions_from).cast("timestamp_ntz"))
+    live = live_session_digests(sessions).select(F.col("token_hash").alias("token_digest"), "live_until")
+    candidates = audited.filter(token_ok)
+    profiles = access_profiles(snap, candidates if narrow else None).withColumn("known", F.lit(True))
+    passed = (candidates.select(*keep, "user_id", "token_digest")
               .join(live, "token_digest", "left")
               .join(profiles, "user_id", "left"))
     reason = (F.when(~F.coalesce(F.col("live_until") > F.col("ts"), F.lit(False)), F.lit("session_invalid"))

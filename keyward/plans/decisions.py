@@ -13,7 +13,9 @@ from keyward.sources.tables import load_snapshot, read_table
 
 def _replay(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
     snap = load_snapshot(spark, base_dir)
-    return decisions.authorize_requests(snap, read_table(spark, base_dir, "access_requests"), key)
+    requests = read_table(spark, base_dir, "access_requests")
+    earliest = requests.agg(F.min("ts")).first()[0]
+    return decisions.authorize_requests(snap, requests, key, sessions_from=earliest)
 
 
 def write_decisions(decided: DataFrame, out_dir: str) -> DataFrame:

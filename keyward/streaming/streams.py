@@ -26,7 +26,9 @@ def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         snap = load_snapshot(spark, base_dir)
-        decided = authorize_requests(snap, batch, key).withColumn("day", F.to_date("ts"))
+        earliest = batch.agg(F.min("ts")).first()[0]
+        decided = authorize_requests(snap, batch, key, sessions_from=earliest, narrow=True).withColumn(
+            "day", F.to_date("ts"))
         overwrite_batch(decided, f"{target}/decisions", batch_id, ["day"])
         if on_batch is not None:
             on_batch(decided, batch_id)
