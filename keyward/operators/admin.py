@@ -265,7 +265,9 @@ def role_changes(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapsh
                             F.lit("exists")),
                      F.create_map(*[x for k, v in kind_reason.items() for x in (F.lit(k), F.lit(v))])[F.col("kind")],
                      F.lit("updated")).alias("reason"),
-                     F.when(F.col("exists"), F.col("role_id")).alias("role_id")))
+                     F.col("role_id").alias("addressed")))
+    other_out = other_out.select(
+        "seq", "reason", F.when(F.col("reason").isin("updated", "deleted"), F.col("addressed")).alias("role_id"))
     codes = {"created": 201, "updated": 200, "deleted": 200, "exists": 409, "not_found": 404, "invalid": 422}
     outcomes = create_out.unionByName(other_out).select(
         "seq", _status(F.col("reason"), codes).alias("status"), "reason", "role_id")
