@@ -11,10 +11,10 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A TIMESTAMP_NTZ literal."""
+    """A TIMESTAMP_NTZ literal, independent of the session and Python time zones."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyward.functions.timefmt import ntz
 from keyward.sources.tables import Snapshot
 
 # The baseline catalog: every resource gets every action; the user role gets the read ones.
@@ -45,7 +46,7 @@ def reconcile_baseline(snap: Snapshot, at=AT_DEFAULT) -> tuple[DataFrame, Snapsh
     permissions = snap.permissions.unionByName(new_perms)
 
     new_roles = _add_missing(snap.roles, [(ADMIN_ROLE,), (USER_ROLE,)], ["name"], {}).select(
-        "id", "name", F.lit(None).cast("string").alias("description"), F.lit(at).cast("timestamp_ntz").alias("created_at"))
+        "id", "name", F.lit(None).cast("string").alias("description"), ntz(at).alias("created_at"))
     roles = snap.roles.unionByName(new_roles)
 
     role_ids = roles.filter(F.col("name").isin(ADMIN_ROLE, USER_ROLE)).groupBy("name").agg(F.min("id").alias("role_id"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from keyward.functions.dedup import first_delivery
 from keyward.functions.joins import spread
+from keyward.functions.timefmt import ntz
 from keyward.functions.tokens import bearer_token, header_failure, token_digest, with_token_audit
 from keyward.operators.access import access_profiles
 from keyward.sources.tables import Snapshot
@@ -92,7 +93,7 @@ def authorize_requests(snap: Snapshot, requests: DataFrame, key: str = SIGNING_K
 
     sessions = snap.sessions
     if sessions_from is not None:
-        sessions = sessions.filter(F.col("expires_at") > F.lit(sessions_from).cast("timestamp_ntz"))
+        sessions = sessions.filter(F.col("expires_at") > ntz(sessions_from))
     live = live_session_digests(sessions).select(F.col("token_hash").alias("token_digest"), "live_until")
     candidates = audited.filter(token_ok)
     profiles = access_profiles(snap, candidates if narrow else None).withColumn("known", F.lit(True))

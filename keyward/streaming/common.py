@@ -17,8 +17,11 @@ def log_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trig
     """Stream the files of one log dataset of ``base_dir`` in arrival order, with its declared schema.
 
     The dataset may be a single Parquet file or a folder of files; a glob
-    with a one-character class matches either.
+    with a one-character class matches either. Watermarks need TIMESTAMP
+    event times, converted from the naive UTC log times through the session
+    time zone, so the session is pinned to UTC.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.readStream.schema(ALL_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
