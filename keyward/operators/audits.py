@@ -161,12 +161,15 @@ def constraint_violations(snap: Snapshot) -> DataFrame:
             dupes = (tables[table].filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
                      .groupBy(*cols).count().filter(F.col("count") > 1))
             emit(table, "unique:" + ",".join(cols), dupes, _key_text(cols))
-    for table, cols in NOT_NULL.items():
-        for c in cols:
-            emit(table, f"not_null:{c}", tables[table].filter(F.col(c).isNull()), _key_text(PRIMARY_KEYS[table]))
-    for table, limits in MAX_LENGTHS.items():
-        for c, limit in limits.items():
-            emit(table, f"length:{c}", tables[table].filter(F.length(c) > limit), _key_text(PRIMARY_KEYS[table]))
+    # Not-null and length rules of a table are checked in one pass over it.
+    for table in PRIMARY_KEYS:
+        checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(table, [])]
+        checks += [F.when(F.length(c) > limit, F.lit(f"length:{c}"))
+                   for c, limit in MAX_LENGTHS.get(table, {}).items()]
+        if checks:
+            broken = (tables[table].select(_key_text(PRIMARY_KEYS[table]).alias("row_key"),
+                                           F.explode(F.array_compact(F.array(*checks))).alias("rule")))
+            parts.append(broken.select(F.lit(table).alias("table_name"), "rule", "row_key"))
     for table, refs in FOREIGN_KEYS.items():
         for col, parent in refs:
             parent_ids = tables[parent].select(F.col("id").alias(col))
