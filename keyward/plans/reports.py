@@ -1,4 +1,4 @@
-"""Report jobs over the access-control tables, with DuckDB reference SQL.
+"""Report jobs over the access-control tables, with DuckDB SQL stating their results.
 
 The ``*_SQL`` constants state, in DuckDB SQL over views named after the
 tables, what each job returns with its default parameters; tests compare the

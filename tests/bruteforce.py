@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, one row at a time, used to check the Spark jobs."""
+"""Plain-Python versions of the jobs, one row at a time, used to check the Spark results."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from tests import bruteforce
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_replay_matches_row_by_row_reference(spark, request, folder):
+def test_replay_matches_row_by_row_python(spark, request, folder):
     base = request.getfixturevalue(folder)
     snap = load_snapshot(spark, base)
     got = {r.request_id: (r.status, r.reason, r.user_id)

@@ -1,4 +1,4 @@
-"""Reports built on the request replay, checked against the row-by-row reference decisions."""
+"""Reports built on the request replay, checked against the row-by-row Python decisions."""
 
 import collections
 import datetime as dt
@@ -15,7 +15,7 @@ from tests import bruteforce
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
+def replayed(sf001):
     decided = bruteforce.authorize(sf001)
     first = {}
     for r in bruteforce.rows(sf001, "access_requests"):
@@ -23,8 +23,8 @@ def reference(sf001):
     return decided, first
 
 
-def test_gated_read_serves_whole_kind_to_allowed_reads(spark, sf001, reference):
-    decided, req = reference
+def test_gated_read_serves_whole_kind_to_allowed_reads(spark, sf001, replayed):
+    decided, req = replayed
     records = bruteforce.rows(sf001, "protected_records")
     want = set()
     for rid, (status, _, _) in decided.items():
@@ -41,8 +41,8 @@ def test_gated_read_serves_whole_kind_to_allowed_reads(spark, sf001, reference):
     assert len(stamp) in (19, 26) and stamp[10] == "T"
 
 
-def test_decision_summary_and_top_denied(spark, sf001, reference):
-    decided, req = reference
+def test_decision_summary_and_top_denied(spark, sf001, replayed):
+    decided, req = replayed
     groups = collections.defaultdict(lambda: [0, set()])
     for rid, (status, reason, uid) in decided.items():
         r = req[rid]
@@ -71,8 +71,8 @@ def test_decision_summary_and_top_denied(spark, sf001, reference):
     assert got_top == want_top
 
 
-def test_approx_callers_within_bound_and_unused_permissions(spark, sf001, reference):
-    decided, req = reference
+def test_approx_callers_within_bound_and_unused_permissions(spark, sf001, replayed):
+    decided, req = replayed
     exact = collections.defaultdict(lambda: [0, set()])
     for rid, (status, _, uid) in decided.items():
         if status == 200:
