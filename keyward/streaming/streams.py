@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyward.operators.decisions import SIGNING_KEY_DEFAULT, authorize_requests
-from keyward.operators.sessions import apply_session_events
 from keyward.session import fresh_dir
 from keyward.sources.tables import load_snapshot, read_table
 from keyward.streaming.common import ALLOWED_LATENESS, drop_repeated, log_stream, overwrite_batch, run_to_end
@@ -119,28 +119,75 @@ def failed_login_bursts(spark: SparkSession, base_dir: str, threshold: int = BUR
             .select("email", "window_start", "window_end", F.col("failures").cast("bigint"), "known_account"))
 
 
+FACT_BUCKETS = 64
+
+
+def _bucket(col: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(FACT_BUCKETS))
+
+
+def _in_buckets(store: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """Rows of a bucketed fact store whose ``col`` is among ``keys``, reading only the needed buckets."""
+    buckets = [r[0] for r in keys.select(_bucket(col)).distinct().collect()]
+    return store.filter(F.col("bucket").isin(buckets)).join(keys, col, "left_semi")
+
+
 def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
                          out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the sessions table current from the authentication event stream.
 
-    Each micro-batch appends its new events (repeated deliveries dropped) to
-    an event table, then rebuilds the sessions table from the initial one and
-    every event so far, applied in event-time order; a logout that arrives
-    before its login therefore still ends that session. Each batch's table is
-    written under its batch id; the latest one is current.
+    Each micro-batch turns its new events (repeated deliveries dropped) into
+    token-free facts and files them in two bucketed stores, by digest and by
+    account. It then recomputes only the sessions it can affect: the digests
+    it touches, every digest of the accounts it touches, and, for those
+    digests, every competing login and the deletions of every account
+    involved, read from the needed buckets only. Events apply in event-time
+    order, so a logout that arrives before its login still ends that
+    session, and a late deletion revokes sessions opened after it. The
+    recomputed rows are written under the batch id; the current table is the
+    initial one overridden by the latest row per digest.
     """
+    from keyward.operators.sessions import SESSION_COLUMNS, session_event_facts, sessions_from_facts
+
     target = out_dir or fresh_dir(spark, "session-stream")
     events = drop_repeated(log_stream(spark, base_dir, "auth_events", max_files_per_trigger),
                            "event_id").drop("event_time")
+    initial = read_table(spark, base_dir, "sessions")
+    top_id = initial.agg(F.max("id")).first()[0] or 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, f"{target}/events", batch_id)
-        so_far = spark.read.parquet(f"{target}/events").drop("batch_id")
-        snap = load_snapshot(spark, base_dir)
-        rebuilt = apply_session_events(snap.sessions, snap.users, so_far, key)
-        overwrite_batch(rebuilt, f"{target}/sessions", batch_id)
+        users = read_table(spark, base_dir, "users")
+        facts = session_event_facts(users, batch, key)
+        overwrite_batch(facts.filter(F.col("token_hash").isNotNull()).withColumn("bucket", _bucket("token_hash")),
+                        f"{target}/facts_by_digest", batch_id, ["bucket"])
+        overwrite_batch(facts.filter(F.col("user_id").isNotNull()).withColumn("bucket", _bucket("user_id")),
+                        f"{target}/facts_by_account", batch_id, ["bucket"])
+        by_digest = spark.read.parquet(f"{target}/facts_by_digest").drop("batch_id")
+        by_account = spark.read.parquet(f"{target}/facts_by_account").drop("batch_id")
+
+        touched_users = facts.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+        own = _in_buckets(by_account, touched_users, "user_id").filter(F.col("kind").isin("login", "refresh"))
+        digests = (facts.select("token_hash").filter(F.col("token_hash").isNotNull())
+                   .unionByName(own.select("token_hash").filter(F.col("token_hash").isNotNull()))
+                   .unionByName(initial.join(touched_users, "user_id", "left_semi").select("token_hash"))
+                   .distinct())
+        on_digests = _in_buckets(by_digest, digests, "token_hash").drop("bucket")
+        base = initial.join(digests, "token_hash", "left_semi")
+        involved = (on_digests.select("user_id").unionByName(base.select("user_id"))
+                    .unionByName(touched_users).filter(F.col("user_id").isNotNull()).distinct())
+        deletions = (_in_buckets(by_account, involved, "user_id")
+                     .filter(F.col("kind") == F.lit("account_deleted")).drop("bucket"))
+        recomputed = sessions_from_facts(base, on_digests.unionByName(deletions).distinct(), top_id)
+        changed = digests.join(recomputed, "token_hash", "left")
+        overwrite_batch(changed.select(*SESSION_COLUMNS), f"{target}/changes", batch_id)
 
     run_to_end(events.writeStream.foreachBatch(apply), f"{target}/_checkpoint")
-    tables = spark.read.parquet(f"{target}/sessions")
-    newest = tables.agg(F.max("batch_id")).first()[0]
-    return tables.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    try:
+        changes = spark.read.parquet(f"{target}/changes")
+    except AnalysisException:
+        return initial
+
+    latest = changes.groupBy("token_hash").agg(F.max("batch_id").alias("batch_id"))
+    current = changes.join(latest, ["token_hash", "batch_id"]).filter(F.col("id").isNotNull()).select(*SESSION_COLUMNS)
+    untouched = initial.join(latest.select("token_hash"), "token_hash", "left_anti").select(*SESSION_COLUMNS)
+    return untouched.unionByName(current)

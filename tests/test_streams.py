@@ -28,7 +28,12 @@ def growing_log(spark, data_root):
     first_ev = events.filter(F.col("logged_at") < cut)
     second_ev = events.filter(F.col("logged_at") >= cut).unionByName(first_ev.limit(25))
 
+    done = set()
+
     def add(step):
+        if step in done:
+            return
+        done.add(step)
         req, ev = (first_req, first_ev) if step == 1 else (second_req, second_ev)
         req.repartition(2).write.mode("append").parquet(f"{base}/access_requests.parquet")
         ev.repartition(2).write.mode("append").parquet(f"{base}/auth_events.parquet")
@@ -52,7 +57,9 @@ def test_decision_stream_survives_restart_and_equals_batch(spark, growing_log):
 
 
 def test_event_ingest_keeps_each_event_once_across_restart(spark, growing_log):
-    base, src, _ = growing_log
+    base, src, add = growing_log
+    add(1)
+    add(2)
     out = tempfile.mkdtemp(prefix="keyward-ingest-out-")
     got = ingest.auth_event_ingest(spark, base, out_dir=out, max_files_per_trigger=1)
     again = ingest.auth_event_ingest(spark, base, out_dir=out, max_files_per_trigger=1)
@@ -63,10 +70,30 @@ def test_event_ingest_keeps_each_event_once_across_restart(spark, growing_log):
 
 
 def test_outcome_stream_counts_equal_batch_counts(spark, growing_log):
-    base, src, _ = growing_log
+    base, src, add = growing_log
+    add(1)
+    add(2)
     got = streams.request_outcome_stream(spark, base, max_files_per_trigger=2)
     decided = authorize_requests(load_snapshot(spark, src), read_table(spark, src, "access_requests"))
     want = (decided.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"), "status")
             .agg(F.count_distinct("request_id").alias("requests"), F.count_distinct("user_id").alias("accounts"),
                  F.count_distinct("client_ip").alias("clients")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_session_stream_is_incremental_and_equals_batch(spark, growing_log):
+    from keyward.operators.decisions import SIGNING_KEY_DEFAULT
+    from keyward.operators.sessions import apply_session_events
+
+    base, src, add = growing_log
+    add(1)
+    add(2)
+    got = streams.session_event_stream(spark, base, max_files_per_trigger=1).collect()
+    snap = load_snapshot(spark, src)
+    want = apply_session_events(snap.sessions, snap.users, read_table(spark, src, "auth_events"),
+                                SIGNING_KEY_DEFAULT).collect()
+    def keyed(rows):
+        return {r.token_hash: (r.id, r.user_id, r.expires_at, r.created_at, r.is_valid) for r in rows}
+
+    assert len(got) == len(want)
+    assert keyed(got) == keyed(want)
