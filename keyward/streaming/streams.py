@@ -26,12 +26,15 @@ def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         snap = load_snapshot(spark, base_dir)
+        batch = batch.persist()
         earliest = batch.agg(F.min("ts")).first()[0]
         decided = authorize_requests(snap, batch, key, sessions_from=earliest, narrow=True).withColumn(
             "day", F.to_date("ts"))
         overwrite_batch(decided, f"{target}/decisions", batch_id, ["day"])
         if on_batch is not None:
-            on_batch(decided, batch_id)
+            written = spark.read.schema(decided.schema).parquet(f"{target}/decisions/batch_id={batch_id}")
+            on_batch(written, batch_id)
+        batch.unpersist()
 
     run_to_end(requests.writeStream.foreachBatch(decide), f"{target}/_checkpoint")
 
@@ -157,11 +160,11 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         users = read_table(spark, base_dir, "users")
-        facts = session_event_facts(users, batch, key)
-        overwrite_batch(facts.filter(F.col("token_hash").isNotNull()).withColumn("bucket", _bucket("token_hash")),
-                        f"{target}/facts_by_digest", batch_id, ["bucket"])
-        overwrite_batch(facts.filter(F.col("user_id").isNotNull()).withColumn("bucket", _bucket("user_id")),
-                        f"{target}/facts_by_account", batch_id, ["bucket"])
+        # The batch and its facts feed several writes and lookups; compute them once.
+        facts = session_event_facts(users, batch, key).persist()
+        for name, col in (("facts_by_digest", "token_hash"), ("facts_by_account", "user_id")):
+            filed = facts.filter(F.col(col).isNotNull()).withColumn("bucket", _bucket(col)).repartition("bucket")
+            overwrite_batch(filed, f"{target}/{name}", batch_id, ["bucket"])
         by_digest = spark.read.parquet(f"{target}/facts_by_digest").drop("batch_id")
         by_account = spark.read.parquet(f"{target}/facts_by_account").drop("batch_id")
 
@@ -180,6 +183,7 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
         recomputed = sessions_from_facts(base, on_digests.unionByName(deletions).distinct(), top_id)
         changed = digests.join(recomputed, "token_hash", "left")
         overwrite_batch(changed.select(*SESSION_COLUMNS), f"{target}/changes", batch_id)
+        facts.unpersist()
 
     run_to_end(events.writeStream.foreachBatch(apply), f"{target}/_checkpoint")
     try:
