@@ -19,8 +19,12 @@ _checked: dict[int, bool] = {}
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counts at most max_rows + 1 rows, once per plan."""
-    key = (df.semanticHash(), max_rows)
+    """Whether ``df`` has at most ``max_rows`` rows; counts at most max_rows + 1 rows.
+
+    The answer is remembered per plan and set of input files, so a table
+    rewritten with new files is counted again.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     small = _checked.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
