@@ -169,3 +169,31 @@ SELECT r.request_id, m.id, m.user_id,
        CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.id = m.user_id AND u.is_active = true) THEN m.user_id END
 FROM r LEFT JOIN m USING (request_id)
 """
+
+
+def unused_role_permissions(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT) -> DataFrame:
+    """Role-level least-privilege review: permissions a role grants that none of its holders ever used.
+
+    A role's permission is used when some account holding the role had a
+    request allowed (200) through the permission gate for exactly that
+    resource and action. Roles nobody holds list all their permissions, with
+    holders 0. Used pairs are first reduced to distinct (account, resource,
+    action), then spread to roles through memberships keyed by account, so
+    the dominant default role never concentrates a shuffle.
+    """
+    from keyward.functions.joins import bounded_broadcast
+
+    snap = load_snapshot(spark, base_dir)
+    used = (_replay(spark, base_dir, key)
+            .filter((F.col("status") == 200) & (F.col("gate") == F.lit("permission")))
+            .select("user_id", "resource", "action").distinct())
+    perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id"), "resource", "action"))
+    roles = bounded_broadcast(snap.roles.select(F.col("id").alias("role_id"), F.col("name").alias("role_name")))
+    exercised = (used.join(snap.user_roles.select("user_id", "role_id"), "user_id")
+                 .select("role_id", "resource", "action").distinct())
+    holders = snap.user_roles.groupBy("role_id").agg(F.count(F.lit(1)).alias("holders"))
+    links = snap.role_permissions.select("role_id", "permission_id").distinct().join(perms, "permission_id")
+    return (links.join(exercised, ["role_id", "resource", "action"], "left_anti")
+            .join(roles, "role_id").join(holders, "role_id", "left")
+            .select("role_id", "role_name", "permission_id", "resource", "action",
+                    F.coalesce("holders", F.lit(0)).cast("bigint").alias("holders")))

@@ -145,3 +145,21 @@ def test_salted_gated_read_equals_broadcast_join(spark, sf001):
         (r.request_id, r.id) for r in salted.filter(F.col("kind").isin("documents", "projects", "reports"))
         .join(decided.filter("gate = 'permission' AND action = 'read'").select("request_id"), "request_id")
         .collect()}
+
+
+def test_unused_role_permissions(spark, sf001, replayed):
+    decided, req = replayed
+    used = {(uid, req[rid]["resource"], req[rid]["action"])
+            for rid, (status, _, uid) in decided.items() if status == 200 and req[rid]["gate"] == "permission"}
+    roles = {r["id"]: r["name"] for r in bruteforce.rows(sf001, "roles")}
+    perms = {p["id"]: (p["resource"], p["action"]) for p in bruteforce.rows(sf001, "permissions")}
+    members = collections.defaultdict(set)
+    for m in bruteforce.rows(sf001, "user_roles"):
+        members[m["role_id"]].add(m["user_id"])
+    want = set()
+    for link in bruteforce.rows(sf001, "role_permissions"):
+        rid, pid = link["role_id"], link["permission_id"]
+        if rid in roles and pid in perms and not any((u, *perms[pid]) in used for u in members[rid]):
+            want.add((rid, pid, len(members[rid])))
+    got = {(r.role_id, r.permission_id, r.holders) for r in jobs.unused_role_permissions(spark, sf001).collect()}
+    assert got == want
