@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalog table, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
+# Largest catalog table, in rows, that is broadcast to every executor. Catalog
+# rows are narrow (ids, names, short descriptions), so this stays in the tens
+# of megabytes; wider tables pass their own, smaller bound.
+BROADCAST_MAX_ROWS = 100_000
+# Protected records carry bodies of up to a few thousand characters.
+RECORDS_BROADCAST_MAX_ROWS = 20_000
 
 _checked: dict[int, bool] = {}
 

@@ -202,14 +202,14 @@ def gated_read(decisions: DataFrame, records: DataFrame, salt_buckets: int = 64)
     when their size allows; beyond that the join is salted over
     ``salt_buckets`` partitions per kind.
     """
-    from keyward.functions.joins import fits_broadcast, salted_join
+    from keyward.functions.joins import RECORDS_BROADCAST_MAX_ROWS, fits_broadcast, salted_join
     from keyward.functions.timefmt import iso8601
 
     allowed = decisions.filter(
         (F.col("status") == 200) & (F.col("gate") == F.lit("permission")) & (F.col("action") == F.lit("read"))
         & F.col("resource").isin("documents", "projects", "reports")
     ).select("request_id", F.col("resource").alias("kind"))
-    if fits_broadcast(records):
+    if fits_broadcast(records, RECORDS_BROADCAST_MAX_ROWS):
         joined = allowed.join(F.broadcast(records), "kind")
     else:
         joined = salted_join(allowed, records, "kind", salt_buckets)
