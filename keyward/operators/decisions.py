@@ -9,11 +9,11 @@ Plan shape for a request log (N requests, U accounts, S sessions):
   1. per-row header parsing and token audit (narrow, code-generated);
   2. one shuffle on request_id to keep each repeated delivery once, carrying
      only derived columns, never the raw header;
-  3. only rows whose token passed go on: one shuffle on the token digest
-     against live sessions reduced to one row per digest, and one shuffle on
-     the subject against per-account access profiles (U rows, keyed and
-     partitioned by user_id). Rows that already failed never enter a join,
-     so NULL join keys cannot pile up in one partition.
+  3. one shuffle on the token digest against live sessions reduced to one
+     row per digest, and one on the subject against per-account access
+     profiles (U rows). Rows whose token already failed carry keys that
+     cannot match but hash evenly, so the log is audited once and no NULL
+     key piles up in one partition.
 Hot accounts or tokens (a service account may send a third of the log) are
 split by adaptive execution's skew-join handling.
 """
@@ -84,33 +84,39 @@ def authorize_requests(snap: Snapshot, requests: DataFrame, key: str = SIGNING_K
     """
     audited = audited_requests(requests, key)
     keep = ["request_id", "ts", "client_ip", "gate", "resource", "action"]
-    token_ok = F.col("header_failure").isNull() & (F.col("verdict") == F.lit("ok"))
-
-    failed = audited.filter(~F.coalesce(token_ok, F.lit(False))).select(
-        *keep, F.lit(401).alias("status"),
-        F.coalesce("header_failure", F.lit("invalid_token")).alias("reason"),
-        F.lit(None).cast("bigint").alias("user_id"))
+    token_ok = F.coalesce(F.col("header_failure").isNull() & (F.col("verdict") == F.lit("ok")), F.lit(False))
+    # One pass over all requests. Rows whose token already failed get lookup keys
+    # that cannot match yet still hash evenly, so they pass through both joins
+    # without piling up in one partition the way NULL keys would.
+    keyed = audited.select(
+        *keep, "header_failure", "user_id", token_ok.alias("token_ok"),
+        F.when(token_ok, F.col("token_digest")).otherwise(
+            F.concat(F.lit("#"), F.col("request_id").cast("string"))).alias("digest_key"),
+        F.when(token_ok, F.col("user_id")).otherwise(F.col("request_id")).alias("account_key"))
 
     sessions = snap.sessions
     if sessions_from is not None:
         sessions = sessions.filter(F.col("expires_at") > ntz(sessions_from))
-    live = live_session_digests(sessions).select(F.col("token_hash").alias("token_digest"), "live_until")
-    candidates = audited.filter(token_ok)
-    profiles = access_profiles(snap, candidates if narrow else None).withColumn("known", F.lit(True))
-    passed = (candidates.select(*keep, "user_id", "token_digest")
-              .join(live, "token_digest", "left")
-              .join(profiles, "user_id", "left"))
-    reason = (F.when(~F.coalesce(F.col("live_until") > F.col("ts"), F.lit(False)), F.lit("session_invalid"))
+    live = live_session_digests(sessions).select(F.col("token_hash").alias("digest_key"), "live_until")
+    # Joined on the account key alone, the profiles keep their user_id partitioning.
+    # A failed row may meet the profile whose id equals its request id; that
+    # profile is never read, since the token failure decides the outcome first,
+    # and ids are unique, so no row is multiplied.
+    profiles = access_profiles(snap, keyed.filter(F.col("token_ok")) if narrow else None).select(
+        F.col("user_id").alias("account_key"), "is_active", "is_admin", "granted", F.lit(True).alias("known"))
+    joined = keyed.join(live, "digest_key", "left").join(profiles, "account_key", "left")
+    reason = (F.when(F.col("header_failure").isNotNull(), F.col("header_failure"))
+              .when(~F.col("token_ok"), F.lit("invalid_token"))
+              .when(~F.coalesce(F.col("live_until") > F.col("ts"), F.lit(False)), F.lit("session_invalid"))
               .when(F.col("known").isNull(), F.lit("user_not_found"))
               .when(~F.coalesce(F.col("is_active"), F.lit(False)), F.lit("user_inactive"))
               .when(~F.coalesce(_gate_passes(F.col("gate")), F.lit(False)), F.lit("forbidden"))
               .otherwise(F.lit("ok")))
-    decided = passed.withColumn("reason", reason).select(
+    return joined.withColumn("reason", reason).select(
         *keep,
         F.when(F.col("reason") == "ok", F.lit(200))
         .when(F.col("reason") == "forbidden", F.lit(403)).otherwise(F.lit(401)).alias("status"),
-        "reason", "user_id")
-    return decided.unionByName(failed)
+        "reason", F.when(F.col("token_ok"), F.col("user_id")).alias("user_id"))
 
 
 def token_audit(requests: DataFrame, key: str = SIGNING_KEY_DEFAULT) -> DataFrame:
