@@ -189,3 +189,32 @@ def snapshot_export(spark: SparkSession, base_dir: str, out_dir: str | None = No
         rows.append((name, read, written))
     write_manifest(spark, target, counts)
     return spark.createDataFrame(rows, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
+
+
+# DuckDB SQL stating the outcomes of login_batch and logout_batch.
+LOGIN_BATCH_SQL = """
+WITH l AS (SELECT DISTINCT event_id, ts, email, password_ok, token FROM auth_events WHERE kind = 'login'),
+c AS (SELECT l.*, u.id AS user_id,
+             CASE WHEN u.id IS NULL THEN 'invalid_credentials'
+                  WHEN u.is_active IS NOT TRUE THEN 'account_inactive'
+                  WHEN l.password_ok IS NOT TRUE THEN 'invalid_credentials' ELSE 'ok' END AS reason,
+             sha256(l.token) AS h
+      FROM l LEFT JOIN users u ON u.email = l.email),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY h ORDER BY ts, event_id) AS n FROM c WHERE reason = 'ok')
+SELECT event_id, CASE WHEN reason = 'ok' THEN 200 ELSE 401 END, reason, user_id FROM c WHERE reason <> 'ok'
+UNION ALL
+SELECT event_id,
+       CASE WHEN h IS NULL OR n > 1 OR h IN (SELECT token_hash FROM sessions) THEN 409 ELSE 200 END,
+       CASE WHEN h IS NULL OR n > 1 OR h IN (SELECT token_hash FROM sessions) THEN 'duplicate_token' ELSE 'ok' END,
+       user_id
+FROM r
+"""
+
+LOGOUT_BATCH_SQL = """
+WITH o AS (SELECT DISTINCT event_id, sha256(token) AS h FROM auth_events WHERE kind = 'logout')
+SELECT o.event_id,
+       CASE WHEN s.id IS NULL THEN 401 ELSE 200 END,
+       CASE WHEN s.id IS NULL THEN 'session_not_found' ELSE 'ok' END,
+       s.id
+FROM o LEFT JOIN (SELECT token_hash, min(id) AS id FROM sessions GROUP BY token_hash) s ON s.token_hash = o.h
+"""

@@ -19,3 +19,12 @@ CASES = [
 def test_matches_duckdb_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_session_batches_match_duckdb_sql(spark, request, folder):
+    from keyward.plans import changes
+
+    base = request.getfixturevalue(folder)
+    assert_same_rows(changes.login_batch(spark, base), base, changes.LOGIN_BATCH_SQL)
+    assert_same_rows(changes.logout_batch(spark, base), base, changes.LOGOUT_BATCH_SQL)
