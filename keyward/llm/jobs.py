@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import toxicity
+from keyward.llm import near_duplicates, toxicity
 from keyward.llm.samples import fold, labelled_sample
 from keyward.sources.tables import table_path
 
@@ -30,3 +30,8 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs, model, keep_text=False)
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, base_dir, "documents", "doc_id", "text"))

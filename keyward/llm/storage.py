@@ -1,0 +1,19 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from keyward.session import fresh_dir
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a new shared folder and read it back.
+
+    This cuts the lineage: later steps read the files, also after executors are
+    lost, instead of computing the rows again.
+    """
+    spark = frame.sparkSession
+    path = fresh_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 # Bytes handled at once inside a task; a longer text forms a slice of its own.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -65,10 +66,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes each, or of one longer row."""
+    """Row ranges of at most ``limit`` bytes and SLICE_ROWS rows each, or of one longer row."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        stop = min(stop, row + SLICE_ROWS)
         yield row, stop
         row = stop
 

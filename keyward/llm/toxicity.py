@@ -143,3 +143,12 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, keep_text: boo
     """Add ``score`` (0 to 1), the probability that a text is toxic; a null text counts as empty."""
     return with_text_columns(docs, "score double", lambda column: [pa.array(model.score(column))],
                              keep_text=keep_text)
+
+
+def without_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:
+    """Keep the rows whose text scores under ``threshold``, with their columns."""
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column("text")) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
