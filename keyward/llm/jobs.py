@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import near_duplicates, toxicity
+from keyward.llm import contamination, near_duplicates, toxicity
 from keyward.llm.samples import fold, labelled_sample
 from keyward.sources.tables import table_path
 
@@ -35,3 +35,14 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, base_dir, "documents", "doc_id", "text"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    benchmark = _table(spark, base_dir, "benchmark", "item_id", "text")
+    found = contamination.benchmark_hits(docs, benchmark, keep_text=False)
+    return (found.withColumn("n_hit", contamination.words_hit())
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                    contamination.contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated")))
