@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import contamination, near_duplicates, toxicity
+from keyward.llm import contamination, near_duplicates, pieces, toxicity
 from keyward.llm.samples import fold, labelled_sample
 from keyward.sources.tables import table_path
 
@@ -46,3 +46,9 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     contamination.contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated")))
+
+
+def sample_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A sampled segmentation of every document into vocabulary pieces, checked by decoding it."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    return pieces.with_pieces(docs, pieces.load_vocabulary(pieces.default_model_path()), keep_text=False)
