@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import contamination, near_duplicates, pieces, toxicity
+from keyward.llm import contamination, near_duplicates, pieces, repeats, toxicity
 from keyward.llm.samples import fold, labelled_sample
 from keyward.sources.tables import table_path
 
@@ -52,3 +52,9 @@ def sample_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """A sampled segmentation of every document into vocabulary pieces, checked by decoding it."""
     docs = _table(spark, base_dir, "documents", "doc_id", "text")
     return pieces.with_pieces(docs, pieces.load_vocabulary(pieces.default_model_path()), keep_text=False)
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
+    kept = repeats.kept_bytes(_table(spark, base_dir, "documents", "doc_id", "text"))
+    return kept.select("original.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
