@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import contamination, near_duplicates, pieces, repeats, toxicity
+from keyward.llm import contamination, fuzzy_hash, near_duplicates, pieces, quality, repeats, toxicity
 from keyward.llm.samples import fold, labelled_sample
 from keyward.sources.tables import table_path
 
@@ -58,3 +58,20 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
     kept = repeats.kept_bytes(_table(spark, base_dir, "documents", "doc_id", "text"))
     return kept.select("original.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fuzzy fingerprint of every document, and how it stands to an edited text and to the next document."""
+    found = fuzzy_hash.compared_with_next(_table(spark, base_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, from a model that never saw the held-out fifth."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    labels = _table(spark, base_dir, "labels", "doc_id", "quality")
+    field = quality.fit(labelled_sample(docs, labels, "quality", 5, 0, quality.SAMPLE_DOCS))
+    return quality.quality_scores(docs, field, keep_text=False).select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
