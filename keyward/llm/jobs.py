@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import contamination, fuzzy_hash, near_duplicates, pieces, quality, repeats, toxicity
+from keyward.llm import contamination, fuzzy_hash, near_duplicates, pieces, quality, repeats, sentence_spans, toxicity
 from keyward.llm.samples import fold, labelled_sample
 from keyward.sources.tables import table_path
 
@@ -75,3 +75,9 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_scores(docs, field, keep_text=False).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def remove_repeated_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without sentences that stand in a run of three seen earlier in the corpus."""
+    kept = sentence_spans.without_repeated_sentences(_table(spark, base_dir, "documents", "doc_id", "text"))
+    return kept.select("original.doc_id", "n_sentences", "n_removed", "text")
