@@ -30,9 +30,9 @@ from keyward.llm.text import RangeHash, slices, text_bytes
 WINDOW = 100
 ANCHOR = 32
 # Zones of one anchor that are sorted together, at most.
-BLOCK_ZONES = 2048
-# Bytes sorted at once inside a task.
-SORT_BYTES = 2 << 20
+BLOCK_ZONES = 1024
+# Bytes sorted at once inside a task; the arrays for so many stay in a processor's cache.
+SORT_BYTES = 1 << 18
 
 _PLACES = WINDOW - ANCHOR + 1
 _LOW = np.uint64(0xFFFFFFFF)
@@ -207,8 +207,9 @@ def _compare(batch: pa.Table) -> pa.RecordBatch:
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the zones of sorted groups, as many whole groups at once as fit in SORT_BYTES."""
     waiting = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
+    step = SORT_BYTES // (2 * WINDOW)
+    for part in (batch.slice(row, step) for batch in batches for row in range(0, batch.num_rows, step)):
+        table = pa.Table.from_batches([part])
         waiting = table if waiting is None else pa.concat_tables([waiting, table])
         if waiting.column("zone").nbytes >= SORT_BYTES:
             group = waiting.column("shard").to_numpy()
