@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import contamination, fuzzy_hash, near_duplicates, pieces, quality, repeats, sentence_spans, toxicity
+from keyward.llm import contamination, fuzzy_hash, language, near_duplicates, pieces, quality, repeats, sentence_spans, toxicity, warc
 from keyward.llm.samples import fold, labelled_sample
+from keyward.session import fresh_dir
 from keyward.sources.tables import table_path
 
 
@@ -81,3 +82,21 @@ def remove_repeated_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without sentences that stand in a run of three seen earlier in the corpus."""
     kept = sentence_spans.without_repeated_sentences(_table(spark, base_dir, "documents", "doc_id", "text"))
     return kept.select("original.doc_id", "n_sentences", "n_removed", "text")
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, from trees that never saw the held-out quarter."""
+    docs = _table(spark, base_dir, "documents", "doc_id", "text", "lang")
+    found = language.with_language(docs.select("doc_id", "text"), language.fit(docs), keep_text=False)
+    return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and tell what each capture holds."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(_table(spark, base_dir, "pages", "page_id", "url", "html"), path)
+    found = warc.transactions(warc.read_archives(spark, path, with_payload=False))
+    page_id = F.regexp_extract(F.decode("metadata.payload", "UTF-8"), r"page-id: (-?\d+)", 1).try_cast("bigint")
+    return found.select(page_id.alias("page_id"), "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
+                        F.col("response.kind").alias("record_type"),
+                        F.regexp_extract("response.refers_to", r"(-?\d+)$", 1).try_cast("bigint").alias("refers_to"))
