@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-_EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+$"
-_DOMAIN = r"^[\p{L}\p{M}\p{Nd}-]+(\.[\p{L}\p{M}\p{Nd}-]+)+$"
+_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+_EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\z"
+_DOMAIN = r"^[\p{L}\p{M}\p{Nd}-]+(\.[\p{L}\p{M}\p{Nd}-]+)+\z"
 
 
 def trim_unicode(c: Column) -> Column:

@@ -25,7 +25,7 @@ HS256_BLOCK = 64
 VERDICTS = ("malformed", "bad_algorithm", "bad_signature", "not_yet_valid", "expired",
             "wrong_type", "bad_subject", "ok")
 
-_B64URL = r"^[A-Za-z0-9_-]*$"
+_B64URL = r"^[A-Za-z0-9_-]*\z"
 
 
 def _hmac_pads(key: bytes) -> tuple[bytes, bytes]:
@@ -135,7 +135,7 @@ def with_token_audit(df: DataFrame, token: str, at: str, key: str, expected_type
         tmp + "now": epoch_seconds(F.col(at)),
     })
     sub = F.col("sub")
-    staged = staged.withColumn(tmp + "sub_id", F.when(sub.rlike(r"^[+-]?[0-9]+$"), sub.try_cast("bigint")))
+    staged = staged.withColumn(tmp + "sub_id", F.when(sub.rlike(r"^[+-]?[0-9]+\z"), sub.try_cast("bigint")))
     iat, exp, now, sub_id = (F.col(tmp + c) for c in ("iat", "exp", "now", "sub_id"))
     verdict = (
         F.when(~F.col(tmp + "formed"), F.lit("malformed"))

@@ -44,7 +44,7 @@ def registration_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame,
     first = valid.groupBy("email").agg(F.min("seq").alias("first_seq"))
     decided = (valid.join(existing, "email", "left").join(first, "email")
                .withColumn("created", F.col("exists").isNull() & (F.col("seq") == F.col("first_seq"))))
-    created = next_ids(snap.users, decided.filter(F.col("created")), "seq")
+    created = next_ids(snap.users.select("id").union(commands.select("user_id")), decided.filter(F.col("created")), "seq")
     outcomes = (decided.join(created.select("seq", F.col("id").alias("user_id")), "seq", "left")
                 .select("seq",
                         F.when(F.col("created"), F.lit(201)).otherwise(F.lit(409)).alias("status"),
@@ -108,10 +108,11 @@ def profile_update_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame
     changed = (F.col("seq") != F.lit(NEVER)) & ~F.col("value").eqNullSafe(F.col("prev"))
     per_field = timeline.groupBy("user_id", "field").agg(
         F.max_by("value", F.when(F.col("value").isNotNull(), F.col("seq"))).alias("value"),
-        F.max(F.when(changed, F.col("ts"))).alias("changed_at"))
+        F.max_by("ts", F.when(changed, F.col("seq"))).alias("changed_at"),
+        F.max(F.when(changed, F.col("seq"))).alias("changed_seq"))
     final = per_field.groupBy("user_id").agg(
         *[F.max(F.when(F.col("field") == F.lit(f), F.col("value"))).alias(f) for f in fields],
-        F.max("changed_at").alias("changed_at"))
+        F.max_by("changed_at", "changed_seq").alias("changed_at"))
     users = (snap.users.alias("u").join(final.alias("f"), F.col("u.id") == F.col("f.user_id"), "left")
              .select("u.id",
                      *[F.coalesce(F.col(f"f.{f}"), F.col(f"u.{f}")).alias(f) for f in ("first_name", "last_name")],

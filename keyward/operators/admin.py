@@ -67,6 +67,14 @@ def _as_of(cmds: DataFrame, spans: DataFrame, on: list[str], picked: str, alias:
     return cmds.join(hits, "seq", "left")
 
 
+def _with_named(table: DataFrame, *named: DataFrame) -> DataFrame:
+    """The ids of a table and those that commands name, known or not, which no new row may take."""
+    ids = table.select("id")
+    for column in named:
+        ids = ids.union(column)
+    return ids
+
+
 def membership_batch(snap: Snapshot, commands: DataFrame, role_lifetimes: DataFrame | None = None,
                      name_spans: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Assign and revoke roles by id or by email and exact role name. Returns (outcomes, user_roles').
@@ -95,7 +103,7 @@ def membership_batch(snap: Snapshot, commands: DataFrame, role_lifetimes: DataFr
     outcomes = decided.select(
         "seq", F.when(F.col("reason") == "ok", F.lit(200)).otherwise(F.lit(404)).alias("status"), "reason",
         F.col("account").alias("user_id"),
-        F.when(F.col("account").isNotNull(), F.col("role")).alias("role_id"))
+        F.col("role").alias("role_id"))
     changes = decided.filter(F.col("reason") == "ok").select(
         "seq", "ts", F.col("account").alias("user_id"), F.col("role").alias("role_id"),
         (F.col("kind") == F.lit("assign_role")).alias("add"))
@@ -130,7 +138,7 @@ def direct_grant_batch(snap: Snapshot, commands: DataFrame,
     outcomes = decided.select(
         "seq", F.when(F.col("reason") == "ok", F.lit(200)).otherwise(F.lit(404)).alias("status"), "reason",
         F.col("account").alias("user_id"),
-        F.when(F.col("account").isNotNull(), F.col("perm")).alias("permission_id"))
+        F.col("perm").alias("permission_id"))
     changes = decided.filter(F.col("reason") == "ok").select(
         "seq", "ts", F.col("account").alias("user_id"), F.col("perm").alias("permission_id"),
         (F.col("kind") == F.lit("grant_permission")).alias("add"))
@@ -174,7 +182,8 @@ def catalog_changes(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Sna
     valid = checked.filter(F.col("valid")).join(gone_at, ["resource", "action"], "left")
     eligible = valid.filter(F.col("seq") > F.coalesce("free_from", F.lit(NEVER)))
     winners = eligible.groupBy("resource", "action").agg(F.min("seq").alias("seq")).withColumn("won", F.lit(True))
-    created = next_ids(snap.permissions, valid.join(winners.select("seq", "won"), "seq"), "seq")
+    created = next_ids(_with_named(
+        snap.permissions, commands.select("permission_id"), commands.select(F.explode("permission_ids"))), valid.join(winners.select("seq", "won"), "seq"), "seq")
     create_out = (valid.join(created.select("seq", F.col("id").alias("permission_id")), "seq", "left")
                   .select("seq", F.when(F.col("permission_id").isNotNull(), F.lit("created"))
                           .otherwise(F.lit("exists")).alias("reason"), "permission_id")
@@ -251,7 +260,7 @@ def role_changes(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapsh
     claims = resolved.select("seq", F.col("ok").alias("name_ok"))
 
     created_ok = creates.filter(F.col("valid")).join(claims, "seq").filter(F.col("name_ok"))
-    new_roles = next_ids(snap.roles, created_ok, "seq")
+    new_roles = next_ids(_with_named(snap.roles, commands.select("role_id")), created_ok, "seq")
     create_out = (creates.join(claims, "seq", "left").join(new_roles.select("seq", F.col("id").alias("new_id")),
                                                             "seq", "left")
                   .select("seq", F.when(~F.col("valid"), F.lit("invalid"))

@@ -7,8 +7,8 @@ harder: a rename frees one name and claims another, so whether a claim
 succeeds depends on other keys' history. ``resolve_name_claims`` handles that
 exactly by fixpoint iteration: every command depends only on earlier ones, so
 starting from "every claim succeeds" and re-deciding all claims from the
-previous decisions converges after at most as many passes as the longest
-chain of dependent claims (in practice two or three).
+previous decisions converges after as many passes as the longest chain of
+dependent claims (in practice two or three). Passes go on until nothing changes.
 """
 
 from __future__ import annotations
@@ -16,9 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyward.session import ensure_checkpoint_dir
+from keyward.functions.storage import stored
 
-MAX_PASSES = 50
+
+def _ranged(df: DataFrame, columns: list[str], parts: int) -> DataFrame:
+    """Range-partitioned rows with the number of their partition, written and read back."""
+    ranges = df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in columns])
+    return stored(ranges.withColumn("__part", F.spark_partition_id()), "ranges")
 
 
 def last_before(df: DataFrame, key: list[str], order: list[str], value: str, out: str) -> DataFrame:
@@ -29,12 +33,12 @@ def last_before(df: DataFrame, key: list[str], order: list[str], value: str, out
     many partitions; each partition scans its own slice, and the last value
     of every (partition, key) slice, a table of at most keys + partitions
     rows, is carried into the following slices of the same key. ``order``
-    must be unique within a key.
+    must be unique within a key. The partitioned rows are written once, since
+    range borders are sampled anew, and may differ, each time they are computed.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in key + order])
-              .withColumn("__part", F.spark_partition_id()))
+    ranged = _ranged(df, key + order, parts)
     ordering = [F.col(c).asc_nulls_first() for c in order]
     local_w = Window.partitionBy("__part", *key).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
     scanned = ranged.withColumn("__local", F.last(value, ignorenulls=True).over(local_w))
@@ -57,8 +61,7 @@ def running_total(df: DataFrame, key: list[str], order: list[str], value: str, o
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in key + order])
-              .withColumn("__part", F.spark_partition_id()))
+    ranged = _ranged(df, key + order, parts)
     ordering = [F.col(c).asc_nulls_first() for c in order]
     local_w = Window.partitionBy("__part", *key).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     scanned = ranged.withColumn("__local", F.sum(value).over(local_w))
@@ -99,17 +102,16 @@ def resolve_name_claims(initial: DataFrame, events: DataFrame) -> DataFrame:
     succeed. A claim succeeds when, just before it, the name is free or
     already the holder's.
 
-    Returns ``events`` with a boolean column ``ok``. Each pass is
-    checkpointed to the shared checkpoint folder, so the plan stays short and
-    a lost executor never reruns earlier passes.
+    Returns ``events`` with a boolean column ``ok``. Each pass is written to
+    the shared folder and read back, so plans and their size estimates don't
+    grow with the passes, and a lost executor never reruns earlier ones.
     """
-    ensure_checkpoint_dir(events.sparkSession)
     holder_type = events.schema["holder"].dataType
     events = events.select("seq", "holder", "name", "kind")
     first_holder = initial.groupBy("name").agg(F.min("holder").alias("initial_holder"))
     claims = events.filter((F.col("kind") == F.lit("claim")) & F.col("name").isNotNull())
-    decided = events.withColumn("ok", F.lit(True)).checkpoint()
-    for _ in range(MAX_PASSES):
+    decided = stored(events.withColumn("ok", F.lit(True)), "claims")
+    while True:
         releases = _releases(initial, decided)
         timeline = (
             decided.join(claims.select("seq"), "seq", "left_semi")
@@ -128,12 +130,10 @@ def resolve_name_claims(initial: DataFrame, events: DataFrame) -> DataFrame:
         held_by = (F.when(F.col("state").isNotNull(), F.when(~F.col("state.free"), F.col("state.by")))
                    .otherwise(F.col("initial_holder")))
         verdict = before.select("seq", (held_by.isNull() | (held_by == F.col("holder"))).alias("new_ok"))
-        redecided = (decided.join(verdict, "seq", "left")
-                     .select("seq", "holder", "name", "kind", "ok",
-                             F.coalesce("new_ok", F.lit(True)).alias("new_ok"))
-                     .checkpoint())
+        redecided = stored(decided.join(verdict, "seq", "left")
+                           .select("seq", "holder", "name", "kind", "ok",
+                                   F.coalesce("new_ok", F.lit(True)).alias("new_ok")), "claims")
         changed = redecided.filter(F.col("new_ok") != F.col("ok")).limit(1).count()
         decided = redecided.select("seq", "holder", "name", "kind", F.col("new_ok").alias("ok"))
         if not changed:
-            break
-    return decided
+            return decided

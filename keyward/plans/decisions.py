@@ -25,9 +25,9 @@ def write_decisions(decided: DataFrame, out_dir: str) -> DataFrame:
     Parquet instead of recomputing joins, and a lost executor only reruns the
     tasks of the step it was working on.
     """
-    (decided.withColumn("day", F.to_date("ts"))
-     .write.mode("overwrite").partitionBy("day").parquet(out_dir))
-    return decided.sparkSession.read.parquet(out_dir)
+    dated = decided.withColumn("day", F.to_date("ts"))
+    dated.write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    return decided.sparkSession.read.schema(dated.schema).parquet(out_dir)
 
 
 def authorize_request_log(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,

@@ -29,7 +29,7 @@ def write_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
         writer = (df.withColumn("expires_on", F.to_date("expires_at"))
                   .write.mode("errorifexists").partitionBy("expires_on"))
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_manifest(spark: SparkSession, out_dir: str, counts: dict[str, int]) -> None:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from keyward.functions.storage import read_or_empty
 from keyward.sources.schemas import ALL_TABLES
 
 # How late an event may arrive, after its own timestamp, and still be counted.
 ALLOWED_LATENESS = "6 hours"
-# How long event ids are remembered to drop repeated deliveries.
-DEDUP_HORIZON = "7 days"
 
 
 def log_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,11 +33,27 @@ def with_event_time(df: DataFrame, col: str = "ts") -> DataFrame:
     return df.withColumn("event_time", F.col(col).cast("timestamp"))
 
 
-def drop_repeated(df: DataFrame, key: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop repeated deliveries of ``key`` across micro-batches; state is kept for ``horizon`` of event time.
+def new_rows(batch: DataFrame, batch_id: int, key: str, sink: str, schema: StructType) -> DataFrame:
+    """Rows of a micro-batch whose ``key`` no earlier batch has written to ``sink``, one for each key.
+
+    The sink is partitioned by ``day``, the date of ``ts``. Repeated deliveries
+    are equal rows, so only the days in the batch are read, however late its
+    rows are. What this batch wrote in an earlier attempt doesn't count.
+    """
+    batch = batch.withColumn("day", F.to_date("ts")).dropDuplicates([key])
+    days = [row.day for row in batch.select("day").distinct().collect()]
+    written = read_or_empty(batch.sparkSession, sink, StructType([*schema, StructField("batch_id", LongType())]))
+    dated = F.col("day").isin([day for day in days if day is not None])
+    seen = written.filter((dated | F.col("day").isNull()) & (F.col("batch_id") != batch_id)).select(key)
+    return batch.join(seen, key, "left_anti").drop("day")
+
+
+def drop_repeated(df: DataFrame, key: str, horizon: str) -> DataFrame:
+    """Drop repeated deliveries of ``key`` that arrive within ``horizon`` of event time.
 
     The same watermark also bounds any later windowed aggregation: rows older
-    than the watermark when they arrive are dropped.
+    than the watermark when they arrive are dropped. Only for windows whose
+    lateness is bounded anyway.
     """
     return with_event_time(df).withWatermark("event_time", horizon).dropDuplicatesWithinWatermark([key])
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyward.functions.dedup import one_per_delivery
+from keyward.functions.storage import read_or_empty
 from keyward.functions.tokens import bearer_token, header_scheme, token_digest
 from keyward.session import fresh_dir
 from keyward.sources.tables import read_table
-from keyward.streaming.common import drop_repeated, log_stream, run_to_end
+from keyward.streaming.common import log_stream, new_rows, overwrite_batch, run_to_end
 
 LATE_AFTER_MINUTES = 10
 
@@ -33,10 +34,9 @@ def request_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     table with identical content.
     """
     target = out_dir or fresh_dir(spark, "requests")
-    (clean_requests(read_table(spark, base_dir, "access_requests"))
-     .withColumn("day", F.to_date("ts"))
-     .write.mode("overwrite").partitionBy("day").parquet(target))
-    return spark.read.parquet(target).drop("day")
+    cleaned = clean_requests(read_table(spark, base_dir, "access_requests")).withColumn("day", F.to_date("ts"))
+    cleaned.write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.schema(cleaned.schema).parquet(target).drop("day")
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -48,13 +48,18 @@ def auth_event_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the authentication events into a clean table partitioned by event date.
 
-    Repeated deliveries are dropped with watermarked state; the file sink's
-    commit log makes the output exactly-once across restarts from the
-    checkpoint under ``out_dir``.
+    An event is written once, however late it or a repetition of it arrives:
+    each micro-batch leaves out the events that are in the table already, and
+    replaces what an earlier attempt of the same batch wrote. Progress is kept
+    in the checkpoint under ``out_dir``.
     """
     target = out_dir or fresh_dir(spark, "auth-events")
-    events = drop_repeated(log_stream(spark, base_dir, "auth_events", max_files_per_trigger), "event_id")
-    cleaned = clean_events(events).withColumn("day", F.to_date("ts"))
-    run_to_end(cleaned.writeStream.format("parquet").partitionBy("day").option("path", f"{target}/table"),
-               f"{target}/_checkpoint")
-    return spark.read.parquet(f"{target}/table").drop("day")
+    cleaned = clean_events(log_stream(spark, base_dir, "auth_events", max_files_per_trigger))
+    schema = cleaned.withColumn("day", F.to_date("ts")).schema
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_rows(batch, batch_id, "event_id", f"{target}/table", schema)
+        overwrite_batch(fresh.withColumn("day", F.to_date("ts")), f"{target}/table", batch_id, ["day"])
+
+    run_to_end(cleaned.writeStream.foreachBatch(keep), f"{target}/_checkpoint")
+    return read_or_empty(spark, f"{target}/table", schema).select(*cleaned.columns)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from keyward.functions.storage import read_or_empty
 from keyward.operators.decisions import SIGNING_KEY_DEFAULT, authorize_requests
 from keyward.session import fresh_dir
 from keyward.sources.tables import load_snapshot, read_table
-from keyward.streaming.common import ALLOWED_LATENESS, drop_repeated, log_stream, overwrite_batch, run_to_end
+from keyward.streaming.common import ALLOWED_LATENESS, drop_repeated, log_stream, new_rows, overwrite_batch, run_to_end
 
 BURST_THRESHOLD = 5
+# The columns of the decision sink that its readers use.
+DECISIONS = StructType([StructField("request_id", LongType()), StructField("status", IntegerType()),
+                        StructField("reason", StringType()), StructField("user_id", LongType()),
+                        StructField("day", DateType())])
 
 
 def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on_batch=None,
@@ -21,12 +26,11 @@ def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on
     The grant and session tables are reloaded for every micro-batch, so
     changes to them apply to the next requests decided.
     """
-    requests = drop_repeated(log_stream(spark, base_dir, "access_requests", max_files_per_trigger),
-                             "request_id").drop("event_time")
+    requests = log_stream(spark, base_dir, "access_requests", max_files_per_trigger)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         snap = load_snapshot(spark, base_dir)
-        batch = batch.persist()
+        batch = new_rows(batch, batch_id, "request_id", f"{target}/decisions", DECISIONS).persist()
         earliest = batch.agg(F.min("ts")).first()[0]
         decided = authorize_requests(snap, batch, key, sessions_from=earliest, narrow=True).withColumn(
             "day", F.to_date("ts"))
@@ -48,7 +52,7 @@ def authorize_request_stream(spark: SparkSession, base_dir: str, key: str = SIGN
     """
     target = out_dir or fresh_dir(spark, "decision-stream")
     _decide_stream(spark, base_dir, target, key, max_files_per_trigger=max_files_per_trigger)
-    return spark.read.parquet(f"{target}/decisions").select("request_id", "status", "reason", "user_id")
+    return read_or_empty(spark, f"{target}/decisions", DECISIONS).select("request_id", "status", "reason", "user_id")
 
 
 def _hour(ts) -> F.Column:
@@ -139,13 +143,12 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
                          out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the sessions table current from the authentication event stream.
 
-    Each micro-batch turns its new events (repeated deliveries dropped) into
-    token-free facts and files them in two bucketed stores, by digest and by
+    Each micro-batch turns its events into token-free facts and files them in two bucketed stores, by digest and by
     account. It then recomputes only the sessions it can affect: the digests
     it touches, every digest of the accounts it touches, and, for those
     digests, every competing login and the deletions of every account
-    involved, read from the needed buckets only. Events apply in event-time
-    order, so a logout that arrives before its login still ends that
+    involved, read from the needed buckets only. Repeated deliveries give equal facts,
+    which count once, however late they arrive. Events apply in event-time order, so a logout that arrives before its login still ends that
     session, and a late deletion revokes sessions opened after it. The
     recomputed rows are written under the batch id; the current table is the
     initial one overridden by the latest row per digest.
@@ -153,20 +156,20 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
     from keyward.operators.sessions import SESSION_COLUMNS, session_event_facts, sessions_from_facts
 
     target = out_dir or fresh_dir(spark, "session-stream")
-    events = drop_repeated(log_stream(spark, base_dir, "auth_events", max_files_per_trigger),
-                           "event_id").drop("event_time")
+    events = log_stream(spark, base_dir, "auth_events", max_files_per_trigger)
     initial = read_table(spark, base_dir, "sessions")
     top_id = initial.agg(F.max("id")).first()[0] or 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         users = read_table(spark, base_dir, "users")
         # The batch and its facts feed several writes and lookups; compute them once.
-        facts = session_event_facts(users, batch, key).persist()
+        facts = session_event_facts(users, batch.dropDuplicates(["event_id"]), key).persist()
         for name, col in (("facts_by_digest", "token_hash"), ("facts_by_account", "user_id")):
             filed = facts.filter(F.col(col).isNotNull()).withColumn("bucket", _bucket(col)).repartition("bucket")
             overwrite_batch(filed, f"{target}/{name}", batch_id, ["bucket"])
-        by_digest = spark.read.parquet(f"{target}/facts_by_digest").drop("batch_id")
-        by_account = spark.read.parquet(f"{target}/facts_by_account").drop("batch_id")
+        filed_schema = StructType([*facts.schema, StructField("bucket", IntegerType())])
+        by_digest = spark.read.schema(filed_schema).parquet(f"{target}/facts_by_digest").select(*filed_schema.names)
+        by_account = spark.read.schema(filed_schema).parquet(f"{target}/facts_by_account").select(*filed_schema.names)
 
         touched_users = facts.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
         own = _in_buckets(by_account, touched_users, "user_id").filter(F.col("kind").isin("login", "refresh"))
@@ -186,11 +189,8 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
         facts.unpersist()
 
     run_to_end(events.writeStream.foreachBatch(apply), f"{target}/_checkpoint")
-    try:
-        changes = spark.read.parquet(f"{target}/changes")
-    except AnalysisException:
-        return initial
-
+    schema = StructType([*initial.select(*SESSION_COLUMNS).schema, StructField("batch_id", IntegerType())])
+    changes = read_or_empty(spark, f"{target}/changes", schema)
     latest = changes.groupBy("token_hash").agg(F.max("batch_id").alias("batch_id"))
     current = changes.join(latest, ["token_hash", "batch_id"]).filter(F.col("id").isNotNull()).select(*SESSION_COLUMNS)
     untouched = initial.join(latest.select("token_hash"), "token_hash", "left_anti").select(*SESSION_COLUMNS)

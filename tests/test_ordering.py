@@ -57,3 +57,28 @@ def test_name_claims_follow_command_order(spark):
     ], "seq BIGINT, holder BIGINT, name STRING, kind STRING")
     got = {r.seq: r.ok for r in resolve_name_claims(initial, events).collect()}
     assert got == {2: True, 3: True, 4: False, 5: True, 6: True, 7: True, 8: False}
+
+
+def test_scans_are_exact_when_more_columns_ride_along(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.range(2_000_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("k"), F.xxhash64("id").alias("o"),
+        F.when(F.col("id") % 7 == 0, F.col("id")).alias("v"), F.md5(F.col("id").cast("string")).alias("unused"))
+    before = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = rows.select("o", F.last("v", ignorenulls=True).over(before).alias("want"))
+    got = last_before(rows, ["k"], ["o"], "v", "prev").join(want, "o")
+    assert got.filter(~F.col("prev").eqNullSafe(F.col("want"))).count() == 0 and got.count() == 2_000_000
+
+
+def test_long_chain_of_claims(spark):
+    # Made-up holders 1, 2, 3, ... hold n1, n2, n3, ...; each wants the next one's name, which only the
+    # last gives up, after the others have asked: every claim but the last fails.
+    size = 12
+    initial = spark.createDataFrame([(n, f"n{n}") for n in range(1, size + 1)], "holder BIGINT, name STRING")
+    claims = [(10 + n, n, f"n{n + 1}", "claim") for n in range(1, size)]
+    freed = [(100 + size - n, n, f"n{n + 1}", "claim") for n in range(1, size + 1)]
+    events = spark.createDataFrame(claims + freed, "seq BIGINT, holder BIGINT, name STRING, kind STRING")
+    got = {r.seq: r.ok for r in resolve_name_claims(initial, events).collect()}
+    assert got == {**{10 + n: False for n in range(1, size)}, **{100 + n: True for n in range(size)}}

@@ -97,3 +97,33 @@ def test_session_stream_is_incremental_and_equals_batch(spark, growing_log):
 
     assert len(got) == len(want)
     assert keyed(got) == keyed(want)
+
+
+@pytest.fixture
+def late_log(spark, data_root):
+    """Event files of one batch each, read by time: the later ones hold older rows and a repetition."""
+    src = f"{data_root}/sf0.001"
+    base = tempfile.mkdtemp(prefix="keyward-late-test-")
+    for name in SNAPSHOT_TABLES:
+        read_table(spark, src, name).write.parquet(f"{base}/{name}.parquet")
+    logouts = read_table(spark, src, "auth_events").filter(F.col("kind") == F.lit("logout")).limit(1)
+    requests = read_table(spark, src, "access_requests").limit(1)
+    for number, day in ((1, "2025-06-20"), (2, "2025-06-21"), (3, "2025-06-01"), (1, "2025-06-20")):
+        at = F.lit(f"{day} 08:00:00").cast("timestamp_ntz")
+        logouts.withColumns({"event_id": F.lit(number).cast("bigint"), "ts": at}).write.mode("append").parquet(
+            f"{base}/auth_events.parquet")
+        requests.withColumns({"request_id": F.lit(number).cast("bigint"), "ts": at}).write.mode("append").parquet(
+            f"{base}/access_requests.parquet")
+    return base
+
+
+def test_very_late_rows_count_once(spark, late_log):
+    out = tempfile.mkdtemp(prefix="keyward-late-out-")
+    for _ in range(2):
+        events = ingest.auth_event_ingest(spark, late_log, f"{out}/events", max_files_per_trigger=1)
+        assert sorted(r.event_id for r in events.collect()) == [1, 2, 3]
+    decided = streams.authorize_request_stream(spark, late_log, out_dir=f"{out}/requests", max_files_per_trigger=1)
+    assert sorted(r.request_id for r in decided.collect()) == [1, 2, 3]
+    # The first batches hold only logouts, which concern no account.
+    current = streams.session_event_stream(spark, late_log, out_dir=f"{out}/sessions", max_files_per_trigger=1)
+    assert current.count() == read_table(spark, late_log, "sessions").count()
