@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from keyward.llm.text import RangeHash, list_array, mix, slices, text_bytes
+from keyward.llm.text import RangeHash, list_array, mix, sliced, slices, text_bytes
 
 SHARD_BYTES = 1 << 20
 SPACE = "▁"
@@ -225,13 +225,6 @@ def decode(vocabulary: Vocabulary, tokens: pa.Array) -> pa.Array:
     return pc.if_else(pa.array(counts > 0), text, pa.scalar(None, pa.large_string()))
 
 
-def _sliced(batches):
-    """Batches cut to about SHARD_BYTES of text, which bounds a task's memory."""
-    for batch in batches:
-        for row, stop in slices(text_bytes(batch.column("text"))[1], SHARD_BYTES):
-            yield batch.slice(row, stop - row)
-
-
 def with_pieces(docs: DataFrame, vocabulary: Vocabulary, seed: int = 0, keep_text: bool = True,
                 key: str = "doc_id", tokens: str = "tokens") -> DataFrame:
     """Add the sampled piece ids of each text, and ``lossless``: whether they decode to it.
@@ -246,7 +239,7 @@ def with_pieces(docs: DataFrame, vocabulary: Vocabulary, seed: int = 0, keep_tex
     schema = T.StructType(fields + added)
 
     def run(batches):
-        for batch in _sliced(batches):
+        for batch in sliced(batches, SHARD_BYTES):
             text = batch.column("text").cast(pa.large_string())
             ids = encode(vocabulary, text, pc.fill_null(batch.column(key), 0).to_numpy(zero_copy_only=False), seed)
             ids = pc.if_else(text.is_valid(), ids, pa.scalar(None, ids.type))

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyward.llm.storage import stored
-from keyward.llm.text import RangeHash, slices, text_bytes
+from keyward.functions.storage import stored
+from keyward.llm.text import RangeHash, sliced, text_bytes
 
 WINDOW = 100
 ANCHOR = 32
@@ -78,21 +78,17 @@ def _later(group: np.ndarray, *occurrence: np.ndarray) -> np.ndarray:
 
 def _all_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Zones of a task's texts; those that a slice of texts holds earlier are marked as known repeats."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
+    for batch in sliced(batches):
         doc, mark = (batch.column(c).to_numpy() for c in ("doc", "mark"))
-        for begin, end in slices(offsets, 8 << 20):
-            row, place, windows, anchor, content = _zones(data[offsets[begin]:offsets[end]],
-                                                          offsets[begin:end + 1] - offsets[begin])
-            row = row + begin
-            order = np.lexsort((place, mark[row], doc[row], content))
-            known = np.zeros(len(order), bool)
-            known[order] = _later(content[order], doc[row[order]], mark[row[order]], place[order])
-            anchor = np.where(known, content ^ (place + doc[row]), anchor)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (anchor, content, doc[row], mark[row], place.astype(np.int32),
-                                       np.where(known, -windows, windows).astype(np.int32))],
-                names=["anchor", "content", "doc", "mark", "place", "windows"])
+        row, place, windows, anchor, content = _zones(*text_bytes(batch.column("text")))
+        order = np.lexsort((place, mark[row], doc[row], content))
+        known = np.zeros(len(order), bool)
+        known[order] = _later(content[order], doc[row[order]], mark[row[order]], place[order])
+        anchor = np.where(known, content ^ (place + doc[row]), anchor)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (anchor, content, doc[row], mark[row], place.astype(np.int32),
+                                   np.where(known, -windows, windows).astype(np.int32))],
+            names=["anchor", "content", "doc", "mark", "place", "windows"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +219,7 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cut_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the zones listed beside each text."""
-    for batch in batches:
+    for batch in sliced(batches):
         data, offsets = text_bytes(batch.column("text"))
         lists = batch.column("zones")
         row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -294,7 +290,7 @@ def _removed(data: np.ndarray, offsets: np.ndarray, spans: pa.Array) -> tuple[np
 
 def _keep(whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             text = batch.column("text")
             data, offsets = text_bytes(text)
             gone, runs = _removed(data, offsets, batch.column("spans"))

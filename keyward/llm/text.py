@@ -75,6 +75,13 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         row = stop
 
 
+def sliced(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Record batches cut to about ``limit`` bytes of their text column, which bounds a task's memory."""
+    for batch in batches:
+        for row, stop in slices(text_bytes(batch.column("text"))[1], limit):
+            yield batch.slice(row, stop - row)
+
+
 @lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     both = []
