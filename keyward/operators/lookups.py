@@ -19,6 +19,28 @@ def lookup_users_by_email(users: DataFrame, emails: DataFrame) -> DataFrame:
     return keys.join(accounts, "email", "left").select("email", "user_id", "first_name", "last_name", "is_active")
 
 
+def lookup_users_by_id(users: DataFrame, ids: DataFrame) -> DataFrame:
+    """The account with each user_id, inactive ones included."""
+    keys = ids.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    accounts = users.select(F.col("id").alias("user_id"), "email", "first_name", "last_name", "is_active")
+    return keys.join(accounts, "user_id", "left").select("user_id", "email", "first_name", "last_name", "is_active")
+
+
+def lookup_roles_by_id(roles: DataFrame, ids: DataFrame) -> DataFrame:
+    """The role with each role_id."""
+    keys = ids.select("role_id").filter(F.col("role_id").isNotNull()).distinct()
+    catalog = bounded_broadcast(roles.select(F.col("id").alias("role_id"), "name", "description"))
+    return keys.join(catalog, "role_id", "left").select("role_id", "name", "description")
+
+
+def lookup_permissions_by_id(permissions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The permission with each permission_id."""
+    keys = ids.select("permission_id").filter(F.col("permission_id").isNotNull()).distinct()
+    catalog = bounded_broadcast(permissions.select(F.col("id").alias("permission_id"), "resource", "action",
+                                                   "description"))
+    return keys.join(catalog, "permission_id", "left").select("permission_id", "resource", "action", "description")
+
+
 def lookup_roles_by_name(roles: DataFrame, names: DataFrame) -> DataFrame:
     """Case-sensitive role-name match."""
     keys = names.select("role_name").filter(F.col("role_name").isNotNull()).distinct()

@@ -74,6 +74,14 @@ ORDER BY created_at DESC NULLS FIRST, id DESC LIMIT 10"""
 LOOKUP_USERS_BY_EMAIL_SQL = """SELECT k.email, u.id, u.first_name, u.last_name, u.is_active
 FROM (SELECT DISTINCT email FROM auth_events WHERE kind = 'login' AND email IS NOT NULL) k
 LEFT JOIN users u ON u.email = k.email"""
+LOOKUP_USERS_BY_ID_SQL = """SELECT k.user_id, u.email, u.first_name, u.last_name, u.is_active
+FROM (SELECT DISTINCT user_id FROM account_commands WHERE user_id IS NOT NULL) k LEFT JOIN users u ON u.id = k.user_id"""
+LOOKUP_ROLES_BY_ID_SQL = """SELECT k.role_id, r.name, r.description
+FROM (SELECT DISTINCT role_id FROM admin_commands WHERE role_id IS NOT NULL) k LEFT JOIN roles r ON r.id = k.role_id"""
+LOOKUP_PERMISSIONS_BY_ID_SQL = """SELECT k.id, p.resource, p.action, p.description
+FROM (SELECT permission_id AS id FROM admin_commands WHERE permission_id IS NOT NULL
+      UNION SELECT x FROM (SELECT unnest(permission_ids) AS x FROM admin_commands) WHERE x IS NOT NULL) k
+LEFT JOIN permissions p ON p.id = k.id"""
 LOOKUP_ROLES_BY_NAME_SQL = """SELECT k.role_name, r.id, r.description
 FROM (SELECT DISTINCT role_name FROM admin_commands WHERE role_name IS NOT NULL) k
 LEFT JOIN roles r ON r.name = k.role_name"""
@@ -239,6 +247,25 @@ def lookup_users_by_email(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.lookup_users_by_email(read_table(spark, base_dir, "users"), events)
 
 
+def lookup_users_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account behind every user id named in account commands."""
+    return lookups.lookup_users_by_id(read_table(spark, base_dir, "users"),
+                                      read_table(spark, base_dir, "account_commands"))
+
+
+def lookup_roles_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The role behind every role id named in administrative commands."""
+    return lookups.lookup_roles_by_id(read_table(spark, base_dir, "roles"),
+                                      read_table(spark, base_dir, "admin_commands"))
+
+
+def lookup_permissions_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The permission behind every id named in administrative commands, singly or in a list."""
+    commands = read_table(spark, base_dir, "admin_commands")
+    named = commands.select("permission_id").union(commands.select(F.explode("permission_ids")))
+    return lookups.lookup_permissions_by_id(read_table(spark, base_dir, "permissions"), named)
+
+
 def lookup_roles_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """The role behind every role name used in administrative commands."""
     return lookups.lookup_roles_by_name(read_table(spark, base_dir, "roles"),

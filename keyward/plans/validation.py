@@ -1,21 +1,35 @@
-"""Validation jobs over the command and event logs."""
+"""Validation jobs over the command and event logs.
+
+Jobs over commands write their findings to a folder (a fresh one by default), and the
+rejected commands, with the names of the failed fields, to its quarantine table. They
+return the findings as written. No written table holds a password.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyward.operators import validation
+from keyward.plans.changes import publish, quarantined
+from keyward.session import fresh_dir
 from keyward.sources.tables import read_table
 
 
-def validate_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+def _with_quarantine(checked: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    return publish(checked.sparkSession, out_dir or fresh_dir(checked.sparkSession, name), checked,
+                   {"quarantine": quarantined(checked)}, "checks")
+
+
+def validate_registrations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every sign-up command and normalise the good values."""
-    return validation.validate_registrations(read_table(spark, base_dir, "account_commands"))
+    checked = validation.validate_registrations(read_table(spark, base_dir, "account_commands"))
+    return _with_quarantine(checked, out_dir, "registrations")
 
 
-def validate_profile_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_profile_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every profile-update command; each field is optional."""
-    return validation.validate_profile_updates(read_table(spark, base_dir, "account_commands"))
+    checked = validation.validate_profile_updates(read_table(spark, base_dir, "account_commands"))
+    return _with_quarantine(checked, out_dir, "profile-updates")
 
 
 def validate_logins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,19 +37,22 @@ def validate_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.validate_logins(read_table(spark, base_dir, "auth_events"))
 
 
-def validate_permissions(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_permissions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every permission-creation command."""
-    return validation.validate_permissions(read_table(spark, base_dir, "admin_commands"))
+    checked = validation.validate_permissions(read_table(spark, base_dir, "admin_commands"))
+    return _with_quarantine(checked, out_dir, "permissions")
 
 
-def validate_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_roles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every role-creation command."""
-    return validation.validate_roles(read_table(spark, base_dir, "admin_commands"))
+    checked = validation.validate_roles(read_table(spark, base_dir, "admin_commands"))
+    return _with_quarantine(checked, out_dir, "roles")
 
 
-def validate_role_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_role_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every role permission-set edit."""
-    return validation.validate_role_updates(read_table(spark, base_dir, "admin_commands"))
+    checked = validation.validate_role_updates(read_table(spark, base_dir, "admin_commands"))
+    return _with_quarantine(checked, out_dir, "role-updates")
 
 
 # DuckDB SQL stating what validate_role_updates returns.

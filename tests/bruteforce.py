@@ -140,7 +140,7 @@ def membership(base_dir: str):
             names = [i for i, r in roles.items() if r["name"] == c["role_name"]]
             rid = min(names) if names else None
         if uid is None:
-            out[c["seq"]] = (404, "user_not_found", None, None)
+            out[c["seq"]] = (404, "user_not_found", None, rid)
             continue
         if rid is None:
             out[c["seq"]] = (404, "role_not_found", uid, None)
@@ -168,7 +168,7 @@ def grants(base_dir: str):
             ids = [i for i, p in perms.items() if p["resource"] == c["resource"] and p["action"] == c["action"]]
             pid = min(ids) if ids else None
         if uid is None:
-            out[c["seq"]] = (404, "user_not_found", None, None)
+            out[c["seq"]] = (404, "user_not_found", None, pid)
         elif pid is None:
             out[c["seq"]] = (404, "permission_not_found", uid, None)
         else:
