@@ -121,9 +121,11 @@ def _train(rows, slots, label, n_slots, epochs, seed):
     vector = rng.normal(0, 0.02, (n_slots, VECTOR))
     seen_b, seen_w, seen_v = 1e-6, np.full(n_slots, 1e-6), np.full((n_slots, VECTOR), 1e-6)
     first = np.searchsorted(rows, np.arange(len(label) + 1))
+    # Small samples get smaller batches, and so as many steps.
+    size = min(512, max(16, len(label) // 30))
     for _ in range(epochs):
         order = rng.permutation(len(label))
-        for batch in np.array_split(order, max(1, len(order) // 512)):
+        for batch in np.array_split(order, max(1, len(order) // size)):
             counts = first[batch + 1] - first[batch]
             at = np.repeat(first[batch] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             row, slot = np.repeat(np.arange(len(batch)), counts), slots[at]
