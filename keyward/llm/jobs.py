@@ -79,7 +79,7 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def remove_repeated_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without sentences that stand in a run of three seen earlier in the corpus."""
+    """Every document without long sentences and runs of three sentences seen earlier in the corpus."""
     kept = sentence_spans.without_repeated_sentences(_table(spark, base_dir, "documents", "doc_id", "text"))
     return kept.select("original.doc_id", "n_sentences", "n_removed", "text")
 
