@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.llm import contamination, fuzzy_hash, language, near_duplicates, pieces, quality, repeats, sentence_spans, toxicity, warc
+from keyward.llm import (contamination, exact_copies, filter_audit, fuzzy_hash, language, near_duplicates, periodic_runs, pieces,
+                         quality, repeats, sentence_spans, toxicity, warc)
 from keyward.llm.samples import fold, labelled_sample
 from keyward.session import fresh_dir
 from keyward.sources.tables import table_path
@@ -100,3 +101,28 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(page_id.alias("page_id"), "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
                         F.col("response.kind").alias("record_type"),
                         F.regexp_extract("response.refers_to", r"(-?\d+)$", 1).try_cast("bigint").alias("refers_to"))
+
+
+def copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document stays of those with equal texts: the one with the largest id."""
+    return exact_copies.exact_copies(_table(spark, base_dir, "documents", "doc_id", "text"), keep="largest")
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application."""
+    return filter_audit.filter_interactions(_table(spark, base_dir, "documents", "doc_id", "text", "source"),
+                                            _table(spark, base_dir, "labels", "doc_id", "quality", "toxic"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all and of the collapsed text."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), keep_text=False)
+    # The greatest length wins, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"),
+                                                                         (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    length, start, period = (F.col("longest")[name] for name in ("length", "start", "period"))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+                    (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
