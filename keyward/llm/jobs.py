@@ -36,7 +36,8 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates.near_duplicate_classes(_table(spark, base_dir, "documents", "doc_id", "text"))
+    docs = _table(spark, base_dir, "documents", "doc_id", "text")
+    return near_duplicates.near_duplicate_classes(docs).select("doc_id", "class_id")
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
