@@ -154,3 +154,45 @@ def permission_sources(snap: Snapshot) -> DataFrame:
             .select("user_id", "permission_id", "resource", "action",
                     F.when((F.col("r") == 1) & (F.col("d") == 1), F.lit("both"))
                     .when(F.col("r") == 1, F.lit("role")).otherwise(F.lit("direct")).alias("source")))
+
+
+def effective_permissions_of(snap: Snapshot, accounts: DataFrame) -> DataFrame:
+    """Effective permissions of the existing accounts whose ids are in ``accounts`` (user_id).
+
+    Memberships and grants are narrowed to these accounts before any role is expanded.
+    """
+    wanted = (accounts.select("user_id").distinct()
+              .join(snap.users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
+    return effective_permissions(snap.with_tables(
+        user_roles=snap.user_roles.join(wanted, "user_id", "left_semi"),
+        user_permissions=snap.user_permissions.join(wanted, "user_id", "left_semi")))
+
+
+def role_deletion_impact(snap: Snapshot) -> DataFrame:
+    """What deleting each role alone would take away, for all roles in one pass.
+
+    An account loses a permission if that role is its only source, so the
+    sources of each (account, permission) are reduced to the smallest and
+    largest role and whether there is a direct grant. These combine before
+    the shuffle, and so do the counts of a role that nearly every account holds.
+    """
+    perms = bounded_broadcast(snap.permissions.select(F.col("id").alias("permission_id")))
+    sources = (role_grants(snap).select("user_id", "permission_id", "role_id")
+               .unionByName(snap.user_permissions.select("user_id", "permission_id"), allowMissingColumns=True)
+               .join(perms, "permission_id", "left_semi"))
+
+    def only_role(frame: DataFrame, *key: str) -> DataFrame:
+        low, high = F.min("role_id").alias("role_id"), F.max("role_id").alias("other")
+        direct = F.max(F.col("role_id").isNull()).alias("direct")
+        return frame.groupBy(*key).agg(low, high, direct).where("role_id = other AND NOT direct").drop("other", "direct")
+
+    lost = (only_role(sources, "user_id", "permission_id").groupBy("role_id", "user_id").agg(F.count("*").alias("lost"))
+            .groupBy("role_id").agg(F.count("*").alias("accounts_affected"), F.sum("lost").alias("permissions_lost")))
+    admins = snap.user_roles.select("user_id", "role_id").join(bounded_broadcast(admin_role_ids(snap)), "role_id", "left_semi")
+    admins_lost = (only_role(admins, "user_id").join(snap.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+                   .groupBy("role_id").agg(F.count("*").alias("admins_lost")))
+    holders = (snap.user_roles.select("user_id", "role_id").distinct().groupBy("role_id").agg(F.count("*").alias("holders")))
+    counts = ["holders", "accounts_affected", "permissions_lost", "admins_lost"]
+    roles = snap.roles.select(F.col("id").alias("role_id"), F.col("name").alias("role_name"))
+    return (roles.join(holders, "role_id", "left").join(lost, "role_id", "left").join(admins_lost, "role_id", "left")
+            .select("role_id", "role_name", *(F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in counts)))

@@ -239,8 +239,8 @@ def role_changes(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapsh
               .join(edits_checked, "seq", "left")
               .withColumn("exists", F.col("present").isNotNull()
                           & (F.col("deleted_at").isNull() | (F.col("seq") <= F.col("deleted_at")))))
-    pre_reason = (F.when(F.col("edit_valid") == F.lit(False), F.lit("invalid"))
-                  .when(~F.col("exists"), F.lit("not_found")))
+    pre_reason = (F.when(~F.col("exists"), F.lit("not_found"))
+                  .when(F.col("edit_valid") == F.lit(False), F.lit("invalid")))
     others = others.withColumn("pre", pre_reason)
 
     # Name claims: creations (new holders, keyed by -seq) and renames; deletions release.

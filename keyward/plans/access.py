@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyward.operators import access
-from keyward.sources.tables import load_snapshot
+from keyward.sources.tables import load_snapshot, read_table
 
 # DuckDB SQL over the same tables (views named after them) stating what
 # effective_permissions returns; tests compare the Spark job with it.
@@ -69,6 +69,34 @@ JOIN role_permissions rp ON rp.role_id = r.id AND rp.permission_id = up.permissi
 GROUP BY up.user_id, up.permission_id, up.granted_at
 """
 
+EFFECTIVE_PERMISSIONS_OF_ACCOUNTS_SQL = f"""
+SELECT * FROM ({EFFECTIVE_PERMISSIONS_SQL}) e
+WHERE user_id IN (SELECT user_id FROM admin_commands) AND user_id IN (SELECT id FROM users)
+"""
+
+# Deletes each role in turn and compares what is left with what there was.
+ROLE_DELETION_IMPACT_SQL = f"""
+WITH held AS ({EFFECTIVE_PERMISSIONS_SQL}), admins AS ({ADMIN_ACCOUNTS_SQL}),
+kept AS (
+    SELECT DISTINCT gone.id AS role_id, ur.user_id, rp.permission_id
+    FROM roles gone, user_roles ur JOIN roles r ON r.id = ur.role_id JOIN role_permissions rp ON rp.role_id = r.id
+    WHERE r.id <> gone.id
+    UNION SELECT gone.id, user_id, permission_id FROM roles gone, user_permissions),
+lost AS (
+    SELECT gone.id AS role_id, held.user_id, held.permission_id FROM roles gone, held
+    EXCEPT SELECT role_id, user_id, permission_id FROM kept),
+admins_lost AS (
+    SELECT gone.id AS role_id, admins.user_id FROM roles gone, admins
+    EXCEPT SELECT gone.id, ur.user_id FROM roles gone, user_roles ur JOIN roles r ON r.id = ur.role_id
+    WHERE r.id <> gone.id AND lower(r.name) = 'admin')
+SELECT id AS role_id, name AS role_name,
+       (SELECT count(DISTINCT user_id) FROM user_roles ur WHERE ur.role_id = roles.id) AS holders,
+       (SELECT count(DISTINCT user_id) FROM lost WHERE lost.role_id = roles.id) AS accounts_affected,
+       (SELECT count(*) FROM lost WHERE lost.role_id = roles.id) AS permissions_lost,
+       (SELECT count(*) FROM admins_lost a WHERE a.role_id = roles.id) AS admins_lost
+FROM roles
+"""
+
 
 def effective_permissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every account's effective permissions: role grants union direct grants."""
@@ -94,3 +122,14 @@ def users_with_permission(spark: SparkSession, base_dir: str, resource: str = "d
 def redundant_direct_grants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct grants also held through a role, with the roles that grant them."""
     return access.redundant_direct_grants(load_snapshot(spark, base_dir))
+
+
+def effective_permissions_of_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Effective permissions of the accounts that administrative commands name by id."""
+    named = read_table(spark, base_dir, "admin_commands").select("user_id")
+    return access.effective_permissions_of(load_snapshot(spark, base_dir), named)
+
+
+def role_deletion_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accounts would lose permissions or admin standing if a role were deleted, for each role."""
+    return access.role_deletion_impact(load_snapshot(spark, base_dir))

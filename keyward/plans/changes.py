@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.operators import accounts, admin, sessions
+from keyward.operators import accounts, admin, history, sessions
 from keyward.operators.access import effective_permissions
 from keyward.session import fresh_dir
 from keyward.sources.snapshots import write_manifest, write_table
@@ -82,6 +82,13 @@ def admin_command_batch(spark: SparkSession, base_dir: str, out_dir: str | None
     return publish(spark, out_dir or fresh_dir(spark, "admin"), outcomes, tables)
 
 
+def privilege_changes_by_admin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every administrative command with its issuer, the issuer's admin standing at that point, its target and status."""
+    snap, cmds = _inputs(spark, base_dir, "admin_commands")
+    outcomes, _ = admin.admin_command_batch(snap, cmds)
+    return history.privilege_changes(snap, cmds, read_table(spark, base_dir, "admin_command_actors"), outcomes)
+
+
 def access_change_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Effective permissions gained or lost when the membership and grant batches are applied."""
     snap, cmds = _inputs(spark, base_dir, "admin_commands")

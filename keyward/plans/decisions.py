@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.operators import access, decisions
+from keyward.operators import access, decisions, history
 from keyward.operators.decisions import SIGNING_KEY_DEFAULT
 from keyward.session import fresh_dir
 from keyward.sources.tables import load_snapshot, read_table
@@ -41,6 +41,16 @@ def authorize_request_log(spark: SparkSession, base_dir: str, key: str = SIGNING
     return written.select("request_id", "status", "reason", "user_id")
 
 
+def historical_access_decisions(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
+                                out_dir: str | None = None) -> DataFrame:
+    """Decide every request on the grants in force at its own time, and tell where today's grants would mislead."""
+    current = write_decisions(_replay(spark, base_dir, key), fresh_dir(spark, "decisions"))
+    decided = history.historical_decisions(current, load_snapshot(spark, base_dir),
+                                           read_table(spark, base_dir, "admin_commands"))
+    written = write_decisions(decided, out_dir or fresh_dir(spark, "historical-decisions"))
+    return written.select("request_id", "status", "reason", "user_id", "differs")
+
+
 def audit_tokens(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT) -> DataFrame:
     """One token verdict per request carrying a bearer header."""
     return decisions.token_audit(read_table(spark, base_dir, "access_requests"), key)

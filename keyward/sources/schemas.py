@@ -43,6 +43,7 @@ LOG_TABLES = {
     "auth_events": AUTH_EVENTS,
     "account_commands": ACCOUNT_COMMANDS,
     "admin_commands": ADMIN_COMMANDS,
+    "admin_command_actors": "seq BIGINT, actor_id BIGINT",
     "protected_records": PROTECTED_RECORDS,
 }
 

@@ -283,11 +283,15 @@ def profile_updates(base_dir: str):
     return out, users
 
 
-def permission_catalog(base_dir: str):
+def by_seq(command):
+    return command["seq"]
+
+
+def permission_catalog(base_dir: str, order=by_seq):
     perms = {p["id"]: (p["resource"], p["action"]) for p in rows(base_dir, "permissions")}
     out = {}
     for c in sorted((c for c in rows(base_dir, "admin_commands")
-                     if c["kind"] in ("create_permission", "delete_permission")), key=lambda c: c["seq"]):
+                     if c["kind"] in ("create_permission", "delete_permission")), key=order):
         if c["kind"] == "delete_permission":
             if c["permission_id"] in perms:
                 del perms[c["permission_id"]]
@@ -309,12 +313,12 @@ def permission_catalog(base_dir: str):
     return out
 
 
-def role_definitions(base_dir: str):
+def role_definitions(base_dir: str, order=by_seq):
     roles = {r["id"]: r["name"] for r in rows(base_dir, "roles")}
     out = {}
     edits = ("add_role_permissions", "remove_role_permissions", "set_role_permissions")
     for c in sorted((c for c in rows(base_dir, "admin_commands")
-                     if c["kind"] in ("create_role", "update_role", "delete_role") + edits), key=lambda c: c["seq"]):
+                     if c["kind"] in ("create_role", "update_role", "delete_role") + edits), key=order):
         k = c["kind"]
         if k == "create_role":
             ids = c["permission_ids"] or []
@@ -328,12 +332,12 @@ def role_definitions(base_dir: str):
                 roles[-c["seq"]] = c["name"].strip()
                 out[c["seq"]] = (201, "created")
             continue
-        if k in edits and (c["permission_ids"] is None or not all(i is not None and i > 0 for i in c["permission_ids"])):
-            out[c["seq"]] = (422, "invalid")
-            continue
         if c["role_id"] not in roles:
             out[c["seq"]] = (404, "not_found")
             continue
+        if k in edits and (c["permission_ids"] is None or not all(i is not None and i > 0 for i in c["permission_ids"])):
+            out[c["seq"]] = (422, "invalid")
+            continue
         if k == "delete_role":
             del roles[c["role_id"]]
             out[c["seq"]] = (200, "deleted")
@@ -427,18 +431,25 @@ def logins(base_dir: str):
     return out
 
 
-def admin_log(base_dir: str):
-    """The whole administrative log applied command by command; new ids are -seq placeholders."""
+def admin_log(base_dir: str, order=by_seq, watch=None):
+    """The whole administrative log applied command by command; new ids are -seq placeholders.
+
+    ``watch`` is called before each command, and after the last one with None, with the state at that point.
+    """
     users = {u["id"]: u for u in rows(base_dir, "users")}
     perms = {p["id"]: (p["resource"], p["action"]) for p in rows(base_dir, "permissions")}
     roles = {r["id"]: r["name"] for r in rows(base_dir, "roles")}
     links = {(x["role_id"], x["permission_id"]) for x in rows(base_dir, "role_permissions")}
     members = {(m["user_id"], m["role_id"]): m["assigned_at"] for m in rows(base_dir, "user_roles")}
     grants_ = {(g["user_id"], g["permission_id"]): g["granted_at"] for g in rows(base_dir, "user_permissions")}
-    catalog_out = permission_catalog(base_dir)
-    role_out = role_definitions(base_dir)
+    catalog_out = permission_catalog(base_dir, order)
+    role_out = role_definitions(base_dir, order)
     out = {}
-    for c in sorted(rows(base_dir, "admin_commands"), key=lambda c: c["seq"]):
+    for c in [*sorted(rows(base_dir, "admin_commands"), key=order), None]:
+        if watch:
+            watch(c, users, perms, roles, links, members, grants_)
+        if c is None:
+            break
         k, seq = c["kind"], c["seq"]
         if k in ("create_permission", "delete_permission"):
             out[seq] = catalog_out[seq]
