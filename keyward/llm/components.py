@@ -20,19 +20,24 @@ def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link at most, and none has one that others are linked to."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("from")),
+                             F.struct(F.col("b").alias("node"), F.lit(0).alias("from")))).alias("end")
+    nodes = links.select(ends).groupBy("end.node").agg(F.sum("end.from").alias("links"), F.min("end.from").alias("linked"))
+    return nodes.where("links > 1 OR links = 1 AND linked = 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node of each linked node's component: columns node, root.
 
     ``links`` has two integer columns, a and b. Every pass moves links towards
     the smallest node in reach, first for larger and then for smaller
     neighbours, until each node is linked to its root alone. Each pass is
-    written out, and the passes go on until nothing changes.
+    written out.
     """
-    links = stored(links.where("a != b").distinct(), "links")
-    state = None
-    while True:
-        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = found
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct(), "links")
+    while not _settled(links):
         links = stored(_towards_smallest(_towards_smallest(links, True), False), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
