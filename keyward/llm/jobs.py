@@ -101,7 +101,7 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     page_id = F.regexp_extract(F.decode("metadata.payload", "UTF-8"), r"page-id: (-?\d+)", 1).try_cast("bigint")
     return found.select(page_id.alias("page_id"), "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
                         F.col("response.kind").alias("record_type"),
-                        F.regexp_extract("response.refers_to", r"(-?\d+)$", 1).try_cast("bigint").alias("refers_to"))
+                        F.regexp_extract("response.refers_to", r"page:(-?\d+)", 1).try_cast("bigint").alias("refers_to"))
 
 
 def copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:

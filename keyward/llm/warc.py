@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyward.functions.storage import stored
+
 LINE = "\r\n"
 # Records in one archive file, at most; a file is parsed as a whole.
 FILE_RECORDS = 6_000
@@ -45,18 +47,22 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """Archive pages (page_id, url, html) under a new path.
 
     The payload is the html in UTF-8; a null is empty. Of the pages with equal payloads
-    the one with the least id becomes the response, the others revisit it. Rows that
-    repeat an id and payload become records with one name. A null id comes before all
-    others. White space in a url is written as %20.
+    the one with the least id becomes the response, the others revisit it. Every row is
+    a capture of its own, named by its id and a number, also where rows share an
+    id or repeat as a whole. A null id comes before all others. White space in a url is
+    written as %20.
     """
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s+", "%20").alias("uri"),
-                         F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
+                         F.coalesce("html", F.lit("")).alias("html")).withColumns({
+                             "digest": base32_sha1(F.col("html")), "row": F.monotonically_increasing_id()})
+    # Numbers hold only for rows that are written once; then a payload that many pages share can also be split.
+    pages = stored(pages, "pages")
     order = F.coalesce(F.col("page_id").cast("bigint"), F.lit(-2 ** 63))
-    first = pages.groupBy("digest").agg(F.min(order).alias("first"))
-    pages = pages.join(first.hint("merge"), "digest")
-    again = order != F.col("first")
-    name = F.concat(F.lit("urn:page:"), order.cast("string"))
-    source = F.concat(F.lit("urn:page:"), F.col("first").cast("string"))
+    first = pages.groupBy("digest").agg(F.min(order).alias("first"), F.min_by("row", order).alias("first_row"))
+    pages = pages.join(stored(first, "responses").hint("merge"), "digest")
+    again = F.col("row") != F.col("first_row")
+    name = F.concat(F.lit("urn:page:"), order.cast("string"), F.lit(":"), "row")
+    source = F.concat(F.lit("urn:page:"), F.col("first").cast("string"), F.lit(":"), "first_row")
     size = F.octet_length("html").cast("string")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), size,
                     F.lit(LINE * 2))
