@@ -26,5 +26,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read a Parquet folder with its schema; one that doesn't exist yet has no rows."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

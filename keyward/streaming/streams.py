@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from keyward.functions.storage import read_or_empty
 from keyward.operators.decisions import SIGNING_KEY_DEFAULT, authorize_requests
@@ -14,7 +15,8 @@ from keyward.streaming.common import ALLOWED_LATENESS, drop_repeated, log_stream
 
 BURST_THRESHOLD = 5
 # The columns of the decision sink that its readers use.
-DECISIONS = StructType([StructField("request_id", LongType()), StructField("status", IntegerType()),
+DECISIONS = StructType([StructField("request_id", LongType()), StructField("ts", TimestampNTZType()),
+                        StructField("client_ip", StringType()), StructField("status", IntegerType()),
                         StructField("reason", StringType()), StructField("user_id", LongType()),
                         StructField("day", DateType())])
 
@@ -55,6 +57,14 @@ def authorize_request_stream(spark: SparkSession, base_dir: str, key: str = SIGN
     return read_or_empty(spark, f"{target}/decisions", DECISIONS).select("request_id", "status", "reason", "user_id")
 
 
+COUNTS = StructType([StructField("window_start", TimestampNTZType()), StructField("status", IntegerType()),
+                     StructField("requests", LongType()), StructField("accounts", LongType()),
+                     StructField("clients", LongType()), StructField("batch_id", IntegerType())])
+WINDOWS = StructType([StructField("email", StringType()), StructField("window_start", TimestampNTZType()),
+                      StructField("window_end", TimestampNTZType()), StructField("failures", LongType()),
+                      StructField("known_account", BooleanType()), StructField("batch_id", IntegerType())])
+
+
 def _hour(ts) -> F.Column:
     return F.date_trunc("hour", ts).cast("timestamp_ntz")
 
@@ -73,7 +83,7 @@ def request_outcome_stream(spark: SparkSession, base_dir: str, key: str = SIGNIN
     def recount(decided: DataFrame, batch_id: int) -> None:
         touched = decided.select(_hour(F.col("ts")).alias("window_start"), "day").distinct()
         days = [r.day for r in touched.select("day").distinct().collect()]
-        history = spark.read.parquet(f"{target}/decisions").filter(F.col("day").isin(days))
+        history = read_or_empty(spark, f"{target}/decisions", DECISIONS).filter(F.col("day").isin(days))
         counts = (history.withColumn("window_start", _hour(F.col("ts")))
                   .join(touched.select("window_start"), "window_start", "left_semi")
                   .groupBy("window_start", "status")
@@ -83,7 +93,7 @@ def request_outcome_stream(spark: SparkSession, base_dir: str, key: str = SIGNIN
         overwrite_batch(counts, f"{target}/counts", batch_id)
 
     _decide_stream(spark, base_dir, target, key, recount, max_files_per_trigger)
-    counts = spark.read.parquet(f"{target}/counts")
+    counts = read_or_empty(spark, f"{target}/counts", COUNTS)
     latest = counts.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
     return counts.join(latest, ["window_start", "batch_id"]).select(
         "window_start", F.col("status").cast("int"), *[F.col(c).cast("bigint") for c in ("requests", "accounts",
@@ -119,7 +129,7 @@ def failed_login_bursts(spark: SparkSession, base_dir: str, threshold: int = BUR
             f"{target}/windows", batch_id)
 
     run_to_end(windows.writeStream.outputMode("update").foreachBatch(keep), f"{target}/_checkpoint")
-    written = spark.read.parquet(f"{target}/windows")
+    written = read_or_empty(spark, f"{target}/windows", WINDOWS)
     latest = F.row_number().over(Window.partitionBy("email", "window_start").orderBy(F.col("batch_id").desc()))
     return (written.withColumn("rank", latest).filter(F.col("rank") == 1)
             .filter(F.col("failures") >= threshold)

@@ -127,3 +127,13 @@ def test_very_late_rows_count_once(spark, late_log):
     # The first batches hold only logouts, which concern no account.
     current = streams.session_event_stream(spark, late_log, out_dir=f"{out}/sessions", max_files_per_trigger=1)
     assert current.count() == read_table(spark, late_log, "sessions").count()
+
+
+def test_streams_over_empty_logs_give_no_rows(spark, data_root):
+    src, base = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="keyward-empty-log-")
+    for name in SNAPSHOT_TABLES:
+        read_table(spark, src, name).write.parquet(f"{base}/{name}.parquet")
+    for name in ("access_requests", "auth_events"):
+        read_table(spark, src, name).limit(0).write.parquet(f"{base}/{name}.parquet")
+    for stream in (streams.authorize_request_stream, streams.request_outcome_stream, streams.failed_login_bursts):
+        assert stream(spark, base).count() == 0
