@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyward.functions.storage import stored
 from keyward.operators.ordering import last_before, resolve_name_claims
 from keyward.operators.sessions import next_ids
 from keyward.operators.validation import validate_profile_updates, validate_registrations
@@ -53,6 +54,11 @@ def registration_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame,
                 .unionByName(checked.filter(~F.col("valid")).select(
                     "seq", F.lit(422).alias("status"), F.lit("invalid").alias("reason"),
                     F.lit(None).cast("bigint").alias("user_id"))))
+    return outcomes, *_new_accounts(snap, created)
+
+
+def _new_accounts(snap: Snapshot, created: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users and user_roles rows of accepted sign-ups, which carry their new id."""
     new_users = created.select(
         "id", "first_name", "last_name", "middle_name", "email",
         opaque_password_hash(F.col("id"), F.col("password")).alias("password_hash"),
@@ -62,7 +68,7 @@ def registration_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame,
                                      F.col("ts").alias("assigned_at"))
     if default_role is None:
         new_memberships = new_memberships.limit(0)
-    return outcomes, new_users, new_memberships
+    return new_users, new_memberships
 
 
 def profile_update_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,21 +87,29 @@ def profile_update_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame
     initial = snap.users.select(F.col("id").alias("holder"), F.col("email").alias("name")).filter(
         F.col("name").isNotNull())
     resolved = resolve_name_claims(initial, claims).select("seq", F.col("ok").alias("email_ok"))
-    decided = staged.join(resolved, "seq", "left")
+    decided = _update_outcomes(staged.join(resolved, "seq", "left"))
+    users = _edited_users(snap.users, decided.filter(F.col("reason") == F.lit("updated")))
+    return decided.select("seq", "status", "reason"), users.drop("changed_seq")
+
+
+def _update_outcomes(staged: DataFrame) -> DataFrame:
+    """Add status and reason to profile updates that carry valid, known and email_ok."""
     reason = (F.when(~F.col("valid"), F.lit("invalid"))
               .when(F.col("known").isNull(), F.lit("not_found"))
               .when(F.col("email_ok") == F.lit(False), F.lit("email_taken"))
               .otherwise(F.lit("updated")))
-    decided = decided.withColumn("reason", reason)
     status = {"invalid": 422, "not_found": 404, "email_taken": 409, "updated": 200}
     status_col = F.create_map(*[x for k, v in status.items() for x in (F.lit(k), F.lit(v))])[F.col("reason")]
-    outcomes = decided.select("seq", status_col.alias("status"), "reason")
+    return staged.withColumn("reason", reason).withColumn("status", status_col)
 
-    applied = decided.filter(F.col("reason") == F.lit("updated")).withColumn(
+
+def _edited_users(users: DataFrame, applied: DataFrame) -> DataFrame:
+    """Users after the accepted profile updates, with ``changed_seq``, the last command that changed a stored value."""
+    applied = applied.withColumn(
         "password_hash", F.when(F.col("password").isNotNull(), opaque_password_hash(F.col("user_id"), F.col("password"))))
     fields = (*PROFILE_FIELDS, "password_hash")
     touched = applied.select("user_id").distinct()
-    before = snap.users.join(touched.select(F.col("user_id").alias("id")), "id", "left_semi")
+    before = users.join(touched.select(F.col("user_id").alias("id")), "id", "left_semi")
 
     def long_form(df: DataFrame, seq: Column, ts: Column) -> DataFrame:
         pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
@@ -112,16 +126,13 @@ def profile_update_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame
         F.max(F.when(changed, F.col("seq"))).alias("changed_seq"))
     final = per_field.groupBy("user_id").agg(
         *[F.max(F.when(F.col("field") == F.lit(f), F.col("value"))).alias(f) for f in fields],
-        F.max_by("changed_at", "changed_seq").alias("changed_at"))
-    users = (snap.users.alias("u").join(final.alias("f"), F.col("u.id") == F.col("f.user_id"), "left")
-             .select("u.id",
-                     *[F.coalesce(F.col(f"f.{f}"), F.col(f"u.{f}")).alias(f) for f in ("first_name", "last_name")],
-                     F.coalesce("f.middle_name", "u.middle_name").alias("middle_name"),
-                     F.coalesce("f.email", "u.email").alias("email"),
-                     F.coalesce("f.password_hash", "u.password_hash").alias("password_hash"),
-                     "u.is_active", "u.created_at",
-                     F.coalesce("f.changed_at", "u.updated_at").alias("updated_at")))
-    return outcomes, users
+        F.max_by("changed_at", "changed_seq").alias("changed_at"), F.max("changed_seq").alias("changed_seq"))
+    return (users.alias("u").join(final.alias("f"), F.col("u.id") == F.col("f.user_id"), "left")
+            .select("u.id",
+                    *[F.coalesce(F.col(f"f.{f}"), F.col(f"u.{f}")).alias(f)
+                      for f in ("first_name", "last_name", "middle_name", "email", "password_hash")],
+                    "u.is_active", "u.created_at",
+                    F.coalesce("f.changed_at", "u.updated_at").alias("updated_at"), "f.changed_seq"))
 
 
 LIFECYCLE_KINDS = ("deactivate", "delete_account", "reactivate", "purge")
@@ -176,6 +187,67 @@ def account_lifecycle_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFr
     return outcomes, changed
 
 
+def account_command_batch(snap: Snapshot, commands: DataFrame) -> tuple[DataFrame, Snapshot]:
+    """Replay the mixed log of account commands in seq order: sign-ups, profile updates, lifecycle commands.
+
+    Each command meets the tables as all earlier ones of any kind left them. What
+    couples the kinds is which accounts still exist and who holds an email, so
+    lifecycle commands are decided first (nothing else affects them), and then all
+    sign-ups, updates and purges compete for emails on one timeline. A refused
+    command takes no email and frees none. Ids are set aside for every valid
+    sign-up, so refused ones leave gaps. Returns (outcomes, snapshot with users,
+    user_roles, user_permissions and sessions changed); outcomes hold seq, status,
+    reason and sessions_invalidated.
+    """
+    lifecycle, after = account_lifecycle_batch(snap, commands)
+    secrets = commands.filter(F.col("kind").isin("register", "update_profile")).select("seq", "ts", "user_id", "password")
+    purges = (commands.filter(F.col("kind") == F.lit("purge")).groupBy(F.col("user_id").alias("id"))
+              .agg(F.min("seq").alias("purge_seq")))
+    # Written first, so that its size is known and a join with an account that sends many commands can be split.
+    lifetimes = stored(snap.users.select("id").distinct().join(purges, "id", "left")
+                       .select(F.col("id").alias("user_id"), "purge_seq"), "lifetimes")
+
+    signups = stored(next_ids(snap.users.select("id").union(commands.select("user_id")),
+                              validate_registrations(commands).join(secrets.drop("user_id"), "seq"), "seq"), "sign-ups")
+    alive = F.col("user_id").isNotNull() & (F.col("purge_seq").isNull() | (F.col("seq") < F.col("purge_seq")))
+    updates = stored(validate_profile_updates(commands).join(secrets, "seq")
+                     .join(lifetimes.withColumn("listed", F.lit(True)), "user_id", "left")
+                     .withColumn("known", F.when(F.col("listed") & alive, F.lit(True))).drop("listed", "purge_seq"), "updates")
+
+    claim, release = F.lit("claim").alias("kind"), F.lit("release").alias("kind")
+    timeline = (signups.filter("valid").select("seq", F.col("id").alias("holder"), F.col("email").alias("name"), claim)
+                .unionByName(updates.filter("valid AND known AND email IS NOT NULL")
+                             .select("seq", F.col("user_id").alias("holder"), F.col("email").alias("name"), claim))
+                .unionByName(lifetimes.filter("purge_seq IS NOT NULL")
+                             .select(F.col("purge_seq").alias("seq"), F.col("user_id").alias("holder"),
+                                     F.lit(None).cast("string").alias("name"), release)))
+    held = snap.users.select(F.col("id").alias("holder"), F.col("email").alias("name")).filter("name IS NOT NULL")
+    resolved = resolve_name_claims(held, timeline).select("seq", F.col("ok").alias("email_ok"))
+
+    signups = signups.join(resolved, "seq", "left")
+    created = F.col("valid") & F.col("email_ok")
+    updates = stored(_update_outcomes(updates.join(resolved, "seq", "left")), "updates")
+    nothing = F.lit(0).cast("bigint").alias("sessions_invalidated")
+    outcomes = (lifecycle
+                .unionByName(updates.select("seq", "status", "reason", nothing))
+                .unionByName(signups.select(
+                    "seq", F.when(~F.col("valid"), 422).when(created, 201).otherwise(409).alias("status"),
+                    F.when(~F.col("valid"), "invalid").when(created, "created").otherwise("email_taken").alias("reason"),
+                    nothing)))
+
+    new_users, new_memberships = _new_accounts(snap, signups.filter(created))
+    flips = (commands.filter(F.col("kind").isin("deactivate", "delete_account", "reactivate"))
+             .groupBy(F.col("user_id").alias("id")).agg(F.max("seq").alias("flip_seq")))
+    edited = _edited_users(snap.users, updates.filter(F.col("reason") == F.lit("updated"))).join(flips, "id", "left")
+    later_edit = F.col("changed_seq") > F.coalesce("flip_seq", F.lit(NEVER))
+    flipped = after.users.select("id", F.col("is_active").alias("active_after"), F.col("updated_at").alias("flipped_at"))
+    users = (edited.join(flipped, "id")
+             .withColumn("updated_at", F.when(later_edit, F.col("updated_at")).otherwise(F.col("flipped_at")))
+             .withColumn("is_active", F.col("active_after")).select(*snap.users.columns))
+    return outcomes, after.with_tables(users=users.unionByName(new_users),
+                                       user_roles=after.user_roles.unionByName(new_memberships))
+
+
 def purge_accounts(snap: Snapshot, user_ids: DataFrame) -> tuple[DataFrame, Snapshot]:
     """Hard-delete the listed accounts with their sessions, memberships and direct grants.
 

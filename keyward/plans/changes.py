@@ -35,9 +35,10 @@ def publish(spark: SparkSession, out_dir: str, result: DataFrame, tables: dict[s
     return written
 
 
-def quarantined(checked: DataFrame) -> DataFrame:
-    """Rejected commands with their failed fields; validators never carry passwords."""
-    return checked.filter(~F.col("valid")).select("seq", "error_fields")
+def quarantined(checked: DataFrame, commands: DataFrame) -> DataFrame:
+    """Rejected commands with their failed fields and the values as sent, without passwords."""
+    sent = commands.select("seq", "kind", "ts", "user_id", "first_name", "last_name", "middle_name", "email")
+    return checked.filter(~F.col("valid")).select("seq", "error_fields").join(sent, "seq")
 
 
 def _inputs(spark, base_dir, log):
@@ -121,7 +122,7 @@ def registration_batch(spark: SparkSession, base_dir: str, out_dir: str | None =
     outcomes, new_users, memberships = accounts.registration_batch(snap, cmds)
     tables = {"users": snap.users.unionByName(new_users),
               "user_roles": snap.user_roles.unionByName(memberships),
-              "quarantine": quarantined(validate_registrations(cmds))}
+              "quarantine": quarantined(validate_registrations(cmds), cmds)}
     return publish(spark, out_dir or fresh_dir(spark, "registrations"), outcomes, tables)
 
 
@@ -132,7 +133,7 @@ def profile_update_batch(spark: SparkSession, base_dir: str, out_dir: str | None
     snap, cmds = _inputs(spark, base_dir, "account_commands")
     outcomes, users = accounts.profile_update_batch(snap, cmds)
     return publish(spark, out_dir or fresh_dir(spark, "profiles"), outcomes,
-                   {"users": users, "quarantine": quarantined(validate_profile_updates(cmds))})
+                   {"users": users, "quarantine": quarantined(validate_profile_updates(cmds), cmds)})
 
 
 def account_lifecycle_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,6 +144,18 @@ def account_lifecycle_batch(spark: SparkSession, base_dir: str, out_dir: str | N
     return publish(spark, out_dir or fresh_dir(spark, "lifecycle"), outcomes, changed)
 
 
+def account_command_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the whole account command log in seq order; writes the four changed tables and rejected commands."""
+    from keyward.operators.validation import validate_profile_updates, validate_registrations
+
+    snap, cmds = _inputs(spark, base_dir, "account_commands")
+    outcomes, after = accounts.account_command_batch(snap, cmds)
+    tables = {k: after.tables()[k] for k in ("users", "sessions", "user_roles", "user_permissions")}
+    rejected = quarantined(validate_registrations(cmds).select("seq", "valid", "error_fields").unionByName(
+        validate_profile_updates(cmds).select("seq", "valid", "error_fields")), cmds)
+    return publish(spark, out_dir or fresh_dir(spark, "accounts"), outcomes, tables | {"quarantine": rejected})
+
+
 def purge_accounts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hard-delete the accounts named by purge commands with everything that refers to them."""
     snap, cmds = _inputs(spark, base_dir, "account_commands")

@@ -283,6 +283,60 @@ def profile_updates(base_dir: str):
     return out, users
 
 
+def account_log(base_dir: str):
+    """All account commands one by one: outcomes, users by id, emails of new accounts, and the other tables."""
+    users = {u["id"]: dict(u) for u in rows(base_dir, "users")}
+    sessions = {s["id"]: dict(s) for s in rows(base_dir, "sessions")}
+    purged, fresh, out = set(), {}, {}
+
+    def taken(email, own=None):
+        return email in fresh or any(u["email"] == email and k != own for k, u in users.items())
+
+    for c in sorted(rows(base_dir, "account_commands"), key=lambda c: c["seq"]):
+        seq, uid, kind = c["seq"], c["user_id"], c["kind"]
+        email = norm_email(c["email"]) if email_ok(c["email"]) else None
+        names = [c[f] for f in ("first_name", "last_name", "middle_name")]
+        if kind == "register":
+            good = (all(name_ok(n) for n in names[:2]) and (names[2] is None or name_ok(names[2])) and email
+                    and password_ok(c["password"]) and c["password"] == c["password_confirm"])
+            if not good:
+                out[seq] = (422, "invalid", 0)
+            elif taken(email):
+                out[seq] = (409, "email_taken", 0)
+            else:
+                fresh[email] = c["ts"]
+                out[seq] = (201, "created", 0)
+        elif kind == "update_profile":
+            if (any(n is not None and not name_ok(n) for n in names) or (c["email"] is not None and not email)
+                    or (c["password"] is not None and not password_ok(c["password"]))):
+                out[seq] = (422, "invalid", 0)
+            elif uid not in users:
+                out[seq] = (404, "not_found", 0)
+            elif email and taken(email, uid):
+                out[seq] = (409, "email_taken", 0)
+            else:
+                new = dict(zip(("first_name", "last_name", "middle_name"), map(strip, names))) | {"email": email}
+                if c["password"] is not None:
+                    new["password_hash"] = "sha256$" + hashlib.sha256(f"{uid}:{c['password']}".encode()).hexdigest()
+                new = {f: v for f, v in new.items() if v is not None and v != users[uid][f]}
+                users[uid].update(new | ({"updated_at": c["ts"]} if new else {}))
+                out[seq] = (200, "updated", 0)
+        elif uid not in users:
+            out[seq] = (404, "not_found", 0)
+        elif kind == "purge":
+            del users[uid]
+            purged.add(uid)
+            out[seq] = (200, "ok", 0)
+        else:
+            users[uid].update(is_active=kind == "reactivate", updated_at=c["ts"])
+            ended = [s for s in sessions.values() if kind == "delete_account" and s["user_id"] == uid and s["is_valid"]]
+            for s in ended:
+                s["is_valid"] = False
+            out[seq] = (200, "ok", len(ended))
+    sessions = {k: s["is_valid"] for k, s in sessions.items() if s["user_id"] not in purged}
+    return out, users, fresh, sessions, purged
+
+
 def by_seq(command):
     return command["seq"]
 
