@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from keyward.functions.storage import read_or_empty
+from keyward.functions.storage import read_or_empty, stored
 from keyward.operators.decisions import SIGNING_KEY_DEFAULT, authorize_requests
+from keyward.operators.sessions import (SESSION_COLUMNS, event_outcomes_from_facts, session_event_facts,
+                                        sessions_from_facts)
 from keyward.session import fresh_dir
+from keyward.sources.snapshots import write_snapshot
 from keyward.sources.tables import load_snapshot, read_table
 from keyward.streaming.common import ALLOWED_LATENESS, drop_repeated, log_stream, new_rows, overwrite_batch, run_to_end
 
@@ -137,6 +142,9 @@ def failed_login_bursts(spark: SparkSession, base_dir: str, threshold: int = BUR
 
 
 FACT_BUCKETS = 64
+OUTCOMES = StructType([StructField("event_id", LongType()), StructField("kind", StringType()),
+                       StructField("outcome", StringType())])
+ENDINGS = StructType([StructField("token_hash", StringType()), StructField("event_id", LongType())])
 
 
 def _bucket(col: str) -> F.Column:
@@ -149,26 +157,20 @@ def _in_buckets(store: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     return store.filter(F.col("bucket").isin(buckets)).join(keys, col, "left_semi")
 
 
-def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
-                         out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the sessions table current from the authentication event stream.
+def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str, update,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Hand ``update`` what each micro-batch of authentication events can affect.
 
-    Each micro-batch turns its events into token-free facts and files them in two bucketed stores, by digest and by
-    account. It then recomputes only the sessions it can affect: the digests
-    it touches, every digest of the accounts it touches, and, for those
-    digests, every competing login and the deletions of every account
-    involved, read from the needed buckets only. Repeated deliveries give equal facts,
-    which count once, however late they arrive. Events apply in event-time order, so a logout that arrives before its login still ends that
-    session, and a late deletion revokes sessions opened after it. The
-    recomputed rows are written under the batch id; the current table is the
-    initial one overridden by the latest row per digest.
+    Each micro-batch turns its events into token-free facts and files them in two
+    bucketed stores, by digest and by account. Affected are the digests it
+    touches and every digest of the accounts it touches; for those digests, every
+    competing login and the deletions of every account involved are read from the
+    needed buckets only. Repeated deliveries give equal facts, which count once,
+    however late they arrive. ``update`` gets the affected digests, their initial
+    sessions, the facts about them, and the batch id.
     """
-    from keyward.operators.sessions import SESSION_COLUMNS, session_event_facts, sessions_from_facts
-
-    target = out_dir or fresh_dir(spark, "session-stream")
     events = log_stream(spark, base_dir, "auth_events", max_files_per_trigger)
     initial = read_table(spark, base_dir, "sessions")
-    top_id = initial.agg(F.max("id")).first()[0] or 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         users = read_table(spark, base_dir, "users")
@@ -182,26 +184,79 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
         by_account = spark.read.schema(filed_schema).parquet(f"{target}/facts_by_account").select(*filed_schema.names)
 
         touched_users = facts.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-        own = _in_buckets(by_account, touched_users, "user_id").filter(F.col("kind").isin("login", "refresh"))
-        digests = (facts.select("token_hash").filter(F.col("token_hash").isNotNull())
-                   .unionByName(own.select("token_hash").filter(F.col("token_hash").isNotNull()))
+        own = _in_buckets(by_account, touched_users, "user_id").drop("bucket")
+        digests = (facts.select("token_hash").unionByName(own.select("token_hash"))
+                   .filter(F.col("token_hash").isNotNull())
                    .unionByName(initial.join(touched_users, "user_id", "left_semi").select("token_hash"))
                    .distinct())
+        # Written, so that the plans of later steps start from these rows instead of repeating how they came about.
+        digests = stored(digests, "digests")
         on_digests = _in_buckets(by_digest, digests, "token_hash").drop("bucket")
-        base = initial.join(digests, "token_hash", "left_semi")
+        base = stored(initial.join(digests, "token_hash", "left_semi"), "affected-sessions")
         involved = (on_digests.select("user_id").unionByName(base.select("user_id"))
                     .unionByName(touched_users).filter(F.col("user_id").isNotNull()).distinct())
         deletions = (_in_buckets(by_account, involved, "user_id")
                      .filter(F.col("kind") == F.lit("account_deleted")).drop("bucket"))
-        recomputed = sessions_from_facts(base, on_digests.unionByName(deletions).distinct(), top_id)
-        changed = digests.join(recomputed, "token_hash", "left")
-        overwrite_batch(changed.select(*SESSION_COLUMNS), f"{target}/changes", batch_id)
+        affected = facts.unionByName(own).unionByName(on_digests).unionByName(deletions).distinct()
+        update(digests, base, stored(affected, "affected-events"), batch_id)
         facts.unpersist()
 
     run_to_end(events.writeStream.foreachBatch(apply), f"{target}/_checkpoint")
-    schema = StructType([*initial.select(*SESSION_COLUMNS).schema, StructField("batch_id", IntegerType())])
-    changes = read_or_empty(spark, f"{target}/changes", schema)
-    latest = changes.groupBy("token_hash").agg(F.max("batch_id").alias("batch_id"))
-    current = changes.join(latest, ["token_hash", "batch_id"]).filter(F.col("id").isNotNull()).select(*SESSION_COLUMNS)
-    untouched = initial.join(latest.select("token_hash"), "token_hash", "left_anti").select(*SESSION_COLUMNS)
-    return untouched.unionByName(current)
+
+
+def _latest(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """The rows that the latest micro-batch to write each ``key`` gave it."""
+    rows = read_or_empty(spark, path, StructType([*schema, StructField("batch_id", IntegerType())]))
+    latest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, [key, "batch_id"])
+
+
+def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
+                         out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the sessions table current from the authentication event stream.
+
+    Each micro-batch recomputes only the sessions it can affect and writes them
+    under its id. Events apply in event-time order, so a logout that arrives
+    before its login still ends that session, and a late deletion revokes
+    sessions opened after it. When all available events are applied, the whole
+    current table is written as a snapshot folder of its own,
+    ``tables/<run>``, which any reader can load; earlier ones stay as they are.
+    """
+    target = out_dir or fresh_dir(spark, "session-stream")
+    initial = read_table(spark, base_dir, "sessions").select(*SESSION_COLUMNS)
+    top_id = initial.agg(F.max("id")).first()[0] or 0
+
+    def update(digests: DataFrame, base: DataFrame, facts: DataFrame, batch_id: int) -> None:
+        recomputed = sessions_from_facts(base, facts, top_id)
+        changed = digests.join(recomputed, "token_hash", "left")
+        overwrite_batch(changed.select(*SESSION_COLUMNS), f"{target}/changes", batch_id)
+
+    _follow_sessions(spark, base_dir, target, key, update, max_files_per_trigger)
+    changes = _latest(spark, f"{target}/changes", initial.schema, "token_hash")
+    untouched = initial.join(changes.select("token_hash"), "token_hash", "left_anti")
+    current = untouched.unionByName(changes.filter(F.col("id").isNotNull()).select(*SESSION_COLUMNS))
+    return write_snapshot({"sessions": current}, f"{target}/tables/{uuid.uuid4().hex}")["sessions"]
+
+
+def session_event_stream_outcomes(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
+                                  out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tell for every authentication event whether it was applied to the sessions, and if not, why.
+
+    An older event that arrives later can revise what was said before: a
+    micro-batch writes the outcomes of all events it can affect, and for every
+    affected session the event that ended it. The latest word on each counts, so
+    the result is the same whatever order the events arrive in.
+    """
+    target = out_dir or fresh_dir(spark, "session-outcomes")
+
+    def update(digests: DataFrame, base: DataFrame, facts: DataFrame, batch_id: int) -> None:
+        outcomes, endings = event_outcomes_from_facts(base, facts)
+        overwrite_batch(outcomes, f"{target}/outcomes", batch_id)
+        overwrite_batch(digests.join(endings, "token_hash", "left"), f"{target}/endings", batch_id)
+
+    _follow_sessions(spark, base_dir, target, key, update, max_files_per_trigger)
+    outcomes = _latest(spark, f"{target}/outcomes", OUTCOMES, "event_id")
+    ended = (_latest(spark, f"{target}/endings", ENDINGS, "token_hash").filter(F.col("event_id").isNotNull())
+             .groupBy("event_id").agg(F.count("*").alias("ended")))
+    return outcomes.join(ended, "event_id", "left").select(
+        "event_id", "kind", "outcome", F.coalesce("ended", F.lit(0)).cast("bigint").alias("sessions_invalidated"))

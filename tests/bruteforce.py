@@ -457,6 +457,58 @@ def session_events(base_dir: str):
     return sessions
 
 
+def session_event_outcomes(base_dir: str):
+    """What each authentication event did: (kind, outcome, number of sessions it ended)."""
+    users = {u["id"]: u for u in rows(base_dir, "users")}
+    by_email = {}
+    for u in users.values():
+        by_email.setdefault(u["email"], u)
+    sessions = {s["token_hash"]: dict(s) for s in rows(base_dir, "sessions")}
+    deleted, out = set(), {}
+    seen = {}
+    for e in rows(base_dir, "auth_events"):
+        seen.setdefault(e["event_id"], e)
+    for e in sorted(seen.values(), key=lambda e: (e["ts"], e["event_id"])):
+        k, ts, owner, said = e["kind"], e["ts"], None, "applied"
+        token, ended = digest(e["token"]), []
+        if k == "login":
+            owner = by_email.get(e["email"])
+            if owner is None:
+                said = "invalid_credentials"
+            elif owner["is_active"] is not True or owner["id"] in deleted:
+                said = "account_inactive"
+            elif e["password_ok"] is not True:
+                said = "invalid_credentials"
+        elif k == "refresh":
+            verdict, uid = audit(e["token"], ts, "refresh")
+            owner = users.get(uid)
+            if verdict != "ok":
+                said = "invalid_token"
+            elif owner is None:
+                said = "user_not_found"
+            elif owner["is_active"] is not True or uid in deleted:
+                said = "user_inactive"
+            else:
+                token = digest(sign(uid, int((ts - dt.datetime(1970, 1, 1)).total_seconds() // 1)))
+        elif k == "logout":
+            ended = [sessions[token]] if token in sessions else []
+            said = "applied" if ended else "unknown_session"
+        else:
+            deleted.add(e["user_id"])
+            ended = [s for s in sessions.values() if s["user_id"] == e["user_id"]]
+        if k in ("login", "refresh") and said == "applied":
+            if token is None:
+                said = "missing_token"
+            elif token in sessions:
+                said = "duplicate_digest"
+            else:
+                sessions[token] = {"user_id": owner["id"], "is_valid": True}
+        out[e["event_id"]] = (k, said, sum(s["is_valid"] is True for s in ended))
+        for s in ended:
+            s["is_valid"] = False
+    return out
+
+
 def logins(base_dir: str):
     users = {}
     for u in rows(base_dir, "users"):

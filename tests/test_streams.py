@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, also when the log grows between a stop and a restart."""
 
+import os
 import tempfile
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from keyward.operators.decisions import authorize_requests
 from keyward.sources.schemas import SNAPSHOT_TABLES
+from keyward.sources.snapshots import load_written_snapshot
 from keyward.sources.tables import load_snapshot, read_table
 from keyward.streaming import ingest, streams
+from tests import bruteforce
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +91,10 @@ def test_session_stream_is_incremental_and_equals_batch(spark, growing_log):
     base, src, add = growing_log
     add(1)
     add(2)
-    got = streams.session_event_stream(spark, base, max_files_per_trigger=1).collect()
+    out = tempfile.mkdtemp(prefix="keyward-sessions-out-")
+    got = streams.session_event_stream(spark, base, out_dir=out, max_files_per_trigger=2).collect()
+    (table,) = os.scandir(f"{out}/tables")
+    assert len(got) == load_written_snapshot(spark, table.path, src).sessions.count()
     snap = load_snapshot(spark, src)
     want = apply_session_events(snap.sessions, snap.users, read_table(spark, src, "auth_events"),
                                 SIGNING_KEY_DEFAULT).collect()
@@ -99,6 +105,22 @@ def test_session_stream_is_incremental_and_equals_batch(spark, growing_log):
     assert keyed(got) == keyed(want)
 
 
+def test_event_outcomes_are_revised_by_older_events(spark, data_root):
+    """Files arrive newest first, with a stop in between; the outcomes equal a replay in event order."""
+    src, base = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="keyward-outcomes-")
+    for name in SNAPSHOT_TABLES:
+        read_table(spark, src, name).write.parquet(f"{base}/{name}.parquet")
+    events, cut = read_table(spark, src, "auth_events"), F.lit("2025-06-15 00:00:00").cast("timestamp_ntz")
+    out = tempfile.mkdtemp(prefix="keyward-outcomes-out-")
+    for part in (events.filter(F.col("ts") >= cut), events.filter(F.col("ts") < cut).unionByName(events.limit(9))):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/auth_events.parquet")
+        got = streams.session_event_stream_outcomes(spark, base, out_dir=f"{out}/outcomes").collect()
+    want = bruteforce.session_event_outcomes(src)
+    assert len(got) == len(want)
+    assert {r.event_id: (r.kind, r.outcome, r.sessions_invalidated) for r in got} == want
+    assert len({said for _, said, _ in want.values()}) > 5 and any(kind == "account_deleted" and n for kind, _, n in want.values())
+
+
 @pytest.fixture
 def late_log(spark, data_root):
     """Event files of one batch each, read by time: the later ones hold older rows and a repetition."""
@@ -135,5 +157,6 @@ def test_streams_over_empty_logs_give_no_rows(spark, data_root):
         read_table(spark, src, name).write.parquet(f"{base}/{name}.parquet")
     for name in ("access_requests", "auth_events"):
         read_table(spark, src, name).limit(0).write.parquet(f"{base}/{name}.parquet")
-    for stream in (streams.authorize_request_stream, streams.request_outcome_stream, streams.failed_login_bursts):
+    for stream in (streams.authorize_request_stream, streams.request_outcome_stream, streams.failed_login_bursts,
+                   streams.session_event_stream_outcomes):
         assert stream(spark, base).count() == 0
