@@ -14,8 +14,10 @@ Plan shape for a request log (N requests, U accounts, S sessions):
      profiles (U rows). Rows whose token already failed carry keys that
      cannot match but hash evenly, so the log is audited once and no NULL
      key piles up in one partition.
-Hot accounts or tokens (a service account may send a third of the log) are
-split by adaptive execution's skew-join handling.
+Sessions and profiles are written to the shared folder before they are joined.
+Adaptive execution splits a hot account or token (a service account may send a
+third of the log) only where both inputs of a join come straight from a shuffle,
+and it broadcasts a side only when its written size is known to be small.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from keyward.functions.dedup import first_delivery
 from keyward.functions.joins import spread
+from keyward.functions.storage import stored
 from keyward.functions.timefmt import ntz
 from keyward.functions.tokens import bearer_token, header_failure, token_digest, with_token_audit
 from keyward.operators.access import access_profiles
@@ -97,13 +100,13 @@ def authorize_requests(snap: Snapshot, requests: DataFrame, key: str = SIGNING_K
     sessions = snap.sessions
     if sessions_from is not None:
         sessions = sessions.filter(F.col("expires_at") > ntz(sessions_from))
-    live = live_session_digests(sessions).select(F.col("token_hash").alias("digest_key"), "live_until")
-    # Joined on the account key alone, the profiles keep their user_id partitioning.
+    live = stored(live_session_digests(sessions).select(F.col("token_hash").alias("digest_key"), "live_until"), "live")
     # A failed row may meet the profile whose id equals its request id; that
     # profile is never read, since the token failure decides the outcome first,
     # and ids are unique, so no row is multiplied.
     profiles = access_profiles(snap, keyed.filter(F.col("token_ok")) if narrow else None).select(
         F.col("user_id").alias("account_key"), "is_active", "is_admin", "granted", F.lit(True).alias("known"))
+    profiles = stored(profiles, "profiles")
     joined = keyed.join(live, "digest_key", "left").join(profiles, "account_key", "left")
     reason = (F.when(F.col("header_failure").isNotNull(), F.col("header_failure"))
               .when(~F.col("token_ok"), F.lit("invalid_token"))
@@ -130,8 +133,8 @@ def check_permissions(snap: Snapshot, requests: DataFrame, key: str = SIGNING_KE
     from keyward.operators.access import effective_permissions
 
     audited = audited_requests(requests.filter(F.col("authorization").startswith("Bearer ")), key)
-    held = (effective_permissions(snap).select("user_id", "resource", "action").distinct()
-            .withColumn("allowed", F.lit(True)))
+    held = stored(effective_permissions(snap).select("user_id", "resource", "action").distinct()
+                  .withColumn("allowed", F.lit(True)), "held")
     return (audited.filter(F.col("verdict") == F.lit("ok"))
             .select("request_id", "user_id", "resource", "action")
             .join(held, ["user_id", "resource", "action"], "left")
@@ -144,7 +147,7 @@ def resolve_token_sessions(snap: Snapshot, requests: DataFrame) -> DataFrame:
     reqs = (requests.filter(F.col("authorization").startswith("Bearer "))
             .select("request_id", "ts", token_digest(bearer_token(F.col("authorization"))).alias("token_hash"))
             .distinct())
-    live = live_session_digests(snap.sessions)
+    live = stored(live_session_digests(snap.sessions), "live")
     active = snap.users.filter(F.col("is_active") == F.lit(True)).select(
         F.col("id").alias("session_user_id"), F.lit(True).alias("active"))
     joined = reqs.join(live, "token_hash", "left")
