@@ -37,7 +37,7 @@ def publish(spark: SparkSession, out_dir: str, result: DataFrame, tables: dict[s
 
 def quarantined(checked: DataFrame, commands: DataFrame) -> DataFrame:
     """Rejected commands with their failed fields and the values as sent, without passwords."""
-    sent = commands.select("seq", "kind", "ts", "user_id", "first_name", "last_name", "middle_name", "email")
+    sent = commands.drop("password", "password_confirm")
     return checked.filter(~F.col("valid")).select("seq", "error_fields").join(sent, "seq")
 
 

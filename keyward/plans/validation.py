@@ -1,7 +1,7 @@
 """Validation jobs over the command and event logs.
 
 Jobs over commands write their findings to a folder (a fresh one by default), and the
-rejected commands, with the names of the failed fields, to its quarantine table. They
+rejected commands, with the names of the failed fields and the values as sent, to its quarantine table. They
 return the findings as written. No written table holds a password.
 """
 
@@ -15,21 +15,21 @@ from keyward.session import fresh_dir
 from keyward.sources.tables import read_table
 
 
-def _with_quarantine(checked: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+def _with_quarantine(checked: DataFrame, commands: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return publish(checked.sparkSession, out_dir or fresh_dir(checked.sparkSession, name), checked,
-                   {"quarantine": quarantined(checked)}, "checks")
+                   {"quarantine": quarantined(checked, commands)}, "checks")
 
 
 def validate_registrations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every sign-up command and normalise the good values."""
-    checked = validation.validate_registrations(read_table(spark, base_dir, "account_commands"))
-    return _with_quarantine(checked, out_dir, "registrations")
+    commands = read_table(spark, base_dir, "account_commands")
+    return _with_quarantine(validation.validate_registrations(commands), commands, out_dir, "registrations")
 
 
 def validate_profile_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every profile-update command; each field is optional."""
-    checked = validation.validate_profile_updates(read_table(spark, base_dir, "account_commands"))
-    return _with_quarantine(checked, out_dir, "profile-updates")
+    commands = read_table(spark, base_dir, "account_commands")
+    return _with_quarantine(validation.validate_profile_updates(commands), commands, out_dir, "profile-updates")
 
 
 def validate_logins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,20 +39,20 @@ def validate_logins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_permissions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every permission-creation command."""
-    checked = validation.validate_permissions(read_table(spark, base_dir, "admin_commands"))
-    return _with_quarantine(checked, out_dir, "permissions")
+    commands = read_table(spark, base_dir, "admin_commands")
+    return _with_quarantine(validation.validate_permissions(commands), commands, out_dir, "permissions")
 
 
 def validate_roles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every role-creation command."""
-    checked = validation.validate_roles(read_table(spark, base_dir, "admin_commands"))
-    return _with_quarantine(checked, out_dir, "roles")
+    commands = read_table(spark, base_dir, "admin_commands")
+    return _with_quarantine(validation.validate_roles(commands), commands, out_dir, "roles")
 
 
 def validate_role_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every role permission-set edit."""
-    checked = validation.validate_role_updates(read_table(spark, base_dir, "admin_commands"))
-    return _with_quarantine(checked, out_dir, "role-updates")
+    commands = read_table(spark, base_dir, "admin_commands")
+    return _with_quarantine(validation.validate_role_updates(commands), commands, out_dir, "role-updates")
 
 
 # DuckDB SQL stating what validate_role_updates returns.

@@ -29,7 +29,10 @@ def test_rejected_commands_are_quarantined(spark, sf001, job):
     out = tempfile.mkdtemp(prefix="keyward-quarantine-") + "/run"
     checked = job(spark, sf001, out)
     quarantine = spark.read.parquet(f"{out}/quarantine.parquet")
-    assert quarantine.columns == ["seq", "error_fields"]
+    log = "account_commands" if job in (validation.validate_registrations, validation.validate_profile_updates) else "admin_commands"
+    sent = read_table(spark, sf001, log).drop("password", "password_confirm")
+    assert quarantine.columns == ["seq", "error_fields", *[c for c in sent.columns if c != "seq"]]
+    assert quarantine.select(*sent.columns).exceptAll(sent).count() == 0
     assert {r.seq for r in quarantine.collect()} == {r.seq for r in checked.filter(~F.col("valid")).collect()}
 
 
