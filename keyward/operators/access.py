@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions.joins import bounded_broadcast
+from keyward.functions.storage import stored
 from keyward.sources.tables import Snapshot
 
 ADMIN_ROLE_NAME = "admin"
@@ -91,6 +92,18 @@ def admin_accounts(snap: Snapshot) -> DataFrame:
         "user_id", "email", "is_active", F.col("admin_roles").cast("bigint"))
 
 
+def _narrowed(snap: Snapshot, ids: DataFrame) -> Snapshot:
+    """The snapshot with only the memberships and direct grants of the accounts in ``ids`` (distinct user_id).
+
+    Both are written before they are united. Spark takes a union of two joins on
+    the same key to be partitioned by that key, and a later join fails when
+    adaptive execution has given the two different numbers of partitions.
+    """
+    return snap.with_tables(**{
+        name: stored(snap.tables()[name].join(ids, "user_id", "left_semi"), f"narrowed-{name}")
+        for name in ("user_roles", "user_permissions")})
+
+
 def access_profiles(snap: Snapshot, only: DataFrame | None = None) -> DataFrame:
     """One row per users row: what authentication and authorisation need to know about it.
 
@@ -104,10 +117,8 @@ def access_profiles(snap: Snapshot, only: DataFrame | None = None) -> DataFrame:
     """
     if only is not None:
         ids = only.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-        snap = snap.with_tables(
-            users=snap.users.join(ids.select(F.col("user_id").alias("id")), "id", "left_semi"),
-            user_roles=snap.user_roles.join(ids, "user_id", "left_semi"),
-            user_permissions=snap.user_permissions.join(ids, "user_id", "left_semi"))
+        snap = _narrowed(snap, ids).with_tables(
+            users=snap.users.join(ids.select(F.col("user_id").alias("id")), "id", "left_semi"))
     granted = (effective_permissions(snap)
                .groupBy("user_id")
                .agg(F.collect_set(F.struct("resource", "action")).alias("granted")))
@@ -163,9 +174,7 @@ def effective_permissions_of(snap: Snapshot, accounts: DataFrame) -> DataFrame:
     """
     wanted = (accounts.select("user_id").distinct()
               .join(snap.users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
-    return effective_permissions(snap.with_tables(
-        user_roles=snap.user_roles.join(wanted, "user_id", "left_semi"),
-        user_permissions=snap.user_permissions.join(wanted, "user_id", "left_semi")))
+    return effective_permissions(_narrowed(snap, wanted))
 
 
 def role_deletion_impact(snap: Snapshot) -> DataFrame:
