@@ -40,12 +40,11 @@ def new_rows(batch: DataFrame, batch_id: int, key: str, sink: str, schema: Struc
     are equal rows, so only the days in the batch are read, however late its
     rows are. What this batch wrote in an earlier attempt doesn't count.
     """
-    batch = batch.withColumn("day", F.to_date("ts")).dropDuplicates([key])
-    days = [row.day for row in batch.select("day").distinct().collect()]
+    days = [row.day for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
     written = read_or_empty(batch.sparkSession, sink, StructType([*schema, StructField("batch_id", LongType())]))
     dated = F.col("day").isin([day for day in days if day is not None])
     seen = written.filter((dated | F.col("day").isNull()) & (F.col("batch_id") != batch_id)).select(key)
-    return batch.join(seen, key, "left_anti").drop("day")
+    return batch.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
 def drop_repeated(df: DataFrame, key: str, horizon: str) -> DataFrame:

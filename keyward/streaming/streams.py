@@ -10,7 +10,7 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
                                TimestampNTZType)
 
 from keyward.functions.storage import read_or_empty, stored
-from keyward.operators.decisions import SIGNING_KEY_DEFAULT, authorize_requests
+from keyward.operators.decisions import SIGNING_KEY_DEFAULT, authorize_checked, checked_requests
 from keyward.operators.sessions import (SESSION_COLUMNS, event_outcomes_from_facts, session_event_facts,
                                         sessions_from_facts)
 from keyward.session import fresh_dir
@@ -31,21 +31,21 @@ def _decide_stream(spark: SparkSession, base_dir: str, target: str, key: str, on
     """Decide every new request of the log, writing decisions under ``target/decisions``.
 
     The grant and session tables are reloaded for every micro-batch, so
-    changes to them apply to the next requests decided.
+    changes to them apply to the next requests decided. A micro-batch is written
+    when its tokens are checked, so each token is checked only once.
     """
     requests = log_stream(spark, base_dir, "access_requests", max_files_per_trigger)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         snap = load_snapshot(spark, base_dir)
-        batch = new_rows(batch, batch_id, "request_id", f"{target}/decisions", DECISIONS).persist()
-        earliest = batch.agg(F.min("ts")).first()[0]
-        decided = authorize_requests(snap, batch, key, sessions_from=earliest, narrow=True).withColumn(
-            "day", F.to_date("ts"))
+        fresh = new_rows(batch, batch_id, "request_id", f"{target}/decisions", DECISIONS)
+        checked = stored(checked_requests(fresh, key), "checked-requests")
+        earliest = checked.agg(F.min("ts")).first()[0]
+        decided = authorize_checked(snap, checked, sessions_from=earliest, narrow=True).withColumn("day", F.to_date("ts"))
         overwrite_batch(decided, f"{target}/decisions", batch_id, ["day"])
         if on_batch is not None:
             written = spark.read.schema(decided.schema).parquet(f"{target}/decisions/batch_id={batch_id}")
             on_batch(written, batch_id)
-        batch.unpersist()
 
     run_to_end(requests.writeStream.foreachBatch(decide), f"{target}/_checkpoint")
 
