@@ -154,7 +154,9 @@ def _bucket(col: str) -> F.Column:
 def _in_buckets(store: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     """Rows of a bucketed fact store whose ``col`` is among ``keys``, reading only the needed buckets."""
     buckets = [r[0] for r in keys.select(_bucket(col)).distinct().collect()]
-    return store.filter(F.col("bucket").isin(buckets)).join(keys, col, "left_semi")
+    needed = store.filter(F.col("bucket").isin(buckets))
+    # Where nothing was filed before, as in a first micro-batch, the keys needn't be shuffled.
+    return needed.limit(0) if needed.isEmpty() else needed.join(keys, col, "left_semi")
 
 
 def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str, update,
@@ -165,8 +167,8 @@ def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str,
     bucketed stores, by digest and by account. Affected are the digests it
     touches and every digest of the accounts it touches; for those digests, every
     competing login and the deletions of every account involved are read from the
-    needed buckets only. Repeated deliveries give equal facts, which count once,
-    however late they arrive. ``update`` gets the affected digests, their initial
+    needed buckets of earlier micro-batches only. A repeated delivery replaces the
+    facts of the earlier one, however late it arrives. ``update`` gets the affected digests, their initial
     sessions, the facts about them, and the batch id.
     """
     events = log_stream(spark, base_dir, "auth_events", max_files_per_trigger)
@@ -174,14 +176,15 @@ def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         users = read_table(spark, base_dir, "users")
-        # The batch and its facts feed several writes and lookups; compute them once.
-        facts = session_event_facts(users, batch.dropDuplicates(["event_id"]), key).persist()
+        # The facts feed several writes and lookups; compute them once.
+        facts = stored(session_event_facts(users, batch.dropDuplicates(["event_id"]), key), "event-facts")
         for name, col in (("facts_by_digest", "token_hash"), ("facts_by_account", "user_id")):
             filed = facts.filter(F.col(col).isNotNull()).withColumn("bucket", _bucket(col)).repartition("bucket")
             overwrite_batch(filed, f"{target}/{name}", batch_id, ["bucket"])
-        filed_schema = StructType([*facts.schema, StructField("bucket", IntegerType())])
-        by_digest = spark.read.schema(filed_schema).parquet(f"{target}/facts_by_digest").select(*filed_schema.names)
-        by_account = spark.read.schema(filed_schema).parquet(f"{target}/facts_by_account").select(*filed_schema.names)
+        filed_schema = StructType([*facts.schema, StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
+        by_digest, by_account = (
+            spark.read.schema(filed_schema).parquet(f"{target}/{name}").filter(F.col("batch_id") != batch_id)
+            .select(*facts.columns, "bucket") for name in ("facts_by_digest", "facts_by_account"))
 
         touched_users = facts.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
         own = _in_buckets(by_account, touched_users, "user_id").drop("bucket")
@@ -197,18 +200,21 @@ def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str,
                     .unionByName(touched_users).filter(F.col("user_id").isNotNull()).distinct())
         deletions = (_in_buckets(by_account, involved, "user_id")
                      .filter(F.col("kind") == F.lit("account_deleted")).drop("bucket"))
-        affected = facts.unionByName(own).unionByName(on_digests).unionByName(deletions).distinct()
-        update(digests, base, stored(affected, "affected-events"), batch_id)
-        facts.unpersist()
+        earlier = (own.unionByName(on_digests).unionByName(deletions).dropDuplicates(["event_id"])
+                   .join(facts.select("event_id"), "event_id", "left_anti"))
+        update(digests, base, facts.unionByName(stored(earlier, "earlier-events")), batch_id)
 
     run_to_end(events.writeStream.foreachBatch(apply), f"{target}/_checkpoint")
 
 
-def _latest(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+def _latest(rows: DataFrame, key: str) -> DataFrame:
     """The rows that the latest micro-batch to write each ``key`` gave it."""
-    rows = read_or_empty(spark, path, StructType([*schema, StructField("batch_id", IntegerType())]))
-    latest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, [key, "batch_id"])
+    latest = F.max("batch_id").over(Window.partitionBy(key))
+    return rows.withColumn("latest", latest).filter(F.col("batch_id") == F.col("latest")).drop("latest")
+
+
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_or_empty(spark, path, StructType([*schema, StructField("batch_id", IntegerType())]))
 
 
 def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_KEY_DEFAULT,
@@ -232,9 +238,10 @@ def session_event_stream(spark: SparkSession, base_dir: str, key: str = SIGNING_
         overwrite_batch(changed.select(*SESSION_COLUMNS), f"{target}/changes", batch_id)
 
     _follow_sessions(spark, base_dir, target, key, update, max_files_per_trigger)
-    changes = _latest(spark, f"{target}/changes", initial.schema, "token_hash")
-    untouched = initial.join(changes.select("token_hash"), "token_hash", "left_anti")
-    current = untouched.unionByName(changes.filter(F.col("id").isNotNull()).select(*SESSION_COLUMNS))
+    # The sessions as given count as older than any change. A change without an id says that there is no session.
+    versions = initial.withColumn("batch_id", F.lit(-1)).unionByName(
+        _written(spark, f"{target}/changes", initial.schema).withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    current = _latest(versions, "token_hash").filter("changed IS NULL OR id IS NOT NULL").select(*SESSION_COLUMNS)
     return write_snapshot({"sessions": current}, f"{target}/tables/{uuid.uuid4().hex}")["sessions"]
 
 
@@ -255,8 +262,8 @@ def session_event_stream_outcomes(spark: SparkSession, base_dir: str, key: str =
         overwrite_batch(digests.join(endings, "token_hash", "left"), f"{target}/endings", batch_id)
 
     _follow_sessions(spark, base_dir, target, key, update, max_files_per_trigger)
-    outcomes = _latest(spark, f"{target}/outcomes", OUTCOMES, "event_id")
-    ended = (_latest(spark, f"{target}/endings", ENDINGS, "token_hash").filter(F.col("event_id").isNotNull())
+    outcomes = _latest(_written(spark, f"{target}/outcomes", OUTCOMES).filter(F.col("event_id").isNotNull()), "event_id")
+    ended = (_latest(_written(spark, f"{target}/endings", ENDINGS), "token_hash").filter(F.col("event_id").isNotNull())
              .groupBy("event_id").agg(F.count("*").alias("ended")))
     return outcomes.join(ended, "event_id", "left").select(
         "event_id", "kind", "outcome", F.coalesce("ended", F.lit(0)).cast("bigint").alias("sessions_invalidated"))
