@@ -184,7 +184,7 @@ def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str,
         filed_schema = StructType([*facts.schema, StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
         by_digest, by_account = (
             spark.read.schema(filed_schema).parquet(f"{target}/{name}").filter(F.col("batch_id") != batch_id)
-            .select(*facts.columns, "bucket") for name in ("facts_by_digest", "facts_by_account"))
+            .select(*filed_schema.names) for name in ("facts_by_digest", "facts_by_account"))
 
         touched_users = facts.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
         own = _in_buckets(by_account, touched_users, "user_id").drop("bucket")
@@ -200,8 +200,8 @@ def _follow_sessions(spark: SparkSession, base_dir: str, target: str, key: str,
                     .unionByName(touched_users).filter(F.col("user_id").isNotNull()).distinct())
         deletions = (_in_buckets(by_account, involved, "user_id")
                      .filter(F.col("kind") == F.lit("account_deleted")).drop("bucket"))
-        earlier = (own.unionByName(on_digests).unionByName(deletions).dropDuplicates(["event_id"])
-                   .join(facts.select("event_id"), "event_id", "left_anti"))
+        earlier = (_latest(own.unionByName(on_digests).unionByName(deletions).distinct(), "event_id")
+                   .join(facts.select("event_id"), "event_id", "left_anti").select(*facts.columns))
         update(digests, base, facts.unionByName(stored(earlier, "earlier-events")), batch_id)
 
     run_to_end(events.writeStream.foreachBatch(apply), f"{target}/_checkpoint")

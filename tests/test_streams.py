@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyward.operators.decisions import authorize_requests
-from keyward.sources.schemas import SNAPSHOT_TABLES
+from keyward.sources.schemas import ALL_TABLES, SNAPSHOT_TABLES
 from keyward.sources.snapshots import load_written_snapshot
 from keyward.sources.tables import load_snapshot, read_table
 from keyward.streaming import ingest, streams
@@ -160,3 +160,23 @@ def test_streams_over_empty_logs_give_no_rows(spark, data_root):
     for stream in (streams.authorize_request_stream, streams.request_outcome_stream, streams.failed_login_bursts,
                    streams.session_event_stream_outcomes):
         assert stream(spark, base).count() == 0
+
+
+def test_event_repeated_after_its_account_changed_has_one_outcome(spark):
+    base, out = tempfile.mkdtemp(prefix="keyward-repeated-"), tempfile.mkdtemp(prefix="keyward-repeated-out-")
+    at = F.lit("2025-06-01 08:00:00").cast("timestamp_ntz")
+
+    def write(name, mode="overwrite", **values):
+        # Made-up accounts and tokens.
+        row = spark.range(1).select(*(F.lit(values.get(field.name)).cast(field.dataType).alias(field.name)
+                                      for field in spark.createDataFrame([], ALL_TABLES[name]).schema))
+        for column in {"ts", "logged_at"} & set(row.columns):
+            row = row.withColumn(column, at)
+        row.where("coalesce(id, 1) > 0" if "id" in row.columns else "true").write.mode(mode).parquet(f"{base}/{name}.parquet")
+
+    write("sessions", id=0)
+    for active, outcome in ((True, "applied"), (False, "account_inactive")):
+        write("users", id=7, email="ann@example.org", is_active=active)
+        write("auth_events", "append", event_id=1, kind="login", email="ann@example.org", password_ok=True, token="made up")
+        got = streams.session_event_stream_outcomes(spark, base, out_dir=out).collect()
+        assert [(r.event_id, r.outcome) for r in got] == [(1, outcome)]
