@@ -108,3 +108,21 @@ def test_large_family_loses_few_pairs(spark, monkeypatch):
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame.repartition(4)).collect()}
     linked = [n for n in found if n % 2 and wanted[n] == wanted[n - 1]]
     assert sum(found[n] == found[n - 1] for n in linked) >= 0.9 * len(linked) > 40
+
+
+def test_large_family_loses_no_class(spark, monkeypatch):
+    """Made-up texts about as alike as the threshold: classes are right within one block and over many."""
+    rng = random.Random(3)
+    page = [f"w{n}" for n in range(150)]
+    docs = []
+    for n in range(200):
+        words = list(page)
+        for place in rng.sample(range(150), rng.choice([2, 3, 3, 4, 5])):
+            words[place] = f"edit{rng.randrange(10 ** 9)}"
+        docs.append((n, " ".join(words)))
+    wanted = classes(docs)
+    assert 20 < len(set(wanted.values())) < 180
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4)
+    for block in (near_duplicates.BLOCK_BYTES, 20_000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block)
+        assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame).collect()} == wanted
