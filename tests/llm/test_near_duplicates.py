@@ -126,3 +126,5 @@ def test_large_family_loses_no_class(spark, monkeypatch):
     for block in (near_duplicates.BLOCK_BYTES, 20_000):
         monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block)
         assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame).collect()} == wanted
+    kept = near_duplicates.without_near_duplicates(frame).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == sorted(set(wanted.values()))
