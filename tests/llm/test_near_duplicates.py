@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter
 
@@ -128,3 +129,29 @@ def test_large_family_loses_no_class(spark, monkeypatch):
         assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame).collect()} == wanted
     kept = near_duplicates.without_near_duplicates(frame).select("doc_id").collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(wanted.values()))
+
+
+def test_large_family_loses_no_pair(spark):
+    """Made-up texts: pages with seven edits each. A pair is 0.82 alike, and texts of different pairs are 0.78 at most."""
+    docs = []
+    for a, b, c in itertools.product(range(13), range(13), range(12)):
+        words = [f"w{at}" for at in range(500)]
+        for x in range(7):
+            # Different polynomials of degree two meet twice at most, so two texts have at most two edited places in common.
+            place = 13 * x + (a + b * x + c * x * (x - 1)) % 13
+            words[5 + 5 * place] = f"edit{a}x{b}x{c // 2 if x < 2 else c}y{x}"
+        docs.append((len(docs), " ".join(words)))
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4)
+    kept = near_duplicates.without_near_duplicates(frame).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, len(docs), 2))
+
+
+def test_pairs_at_the_threshold_are_linked(spark):
+    """Made-up texts: 32 of the 40 runs of five words that a pair holds are common to both."""
+    docs = []
+    for n in range(0, 12000, 2):
+        words = [f"{n}w{at}" for at in range(36)]
+        docs += [(n + side, " ".join(words + [f"{n}end{side}at{at}" for at in range(4)])) for side in (0, 1)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4)
+    found = near_duplicates.near_duplicate_classes(frame).collect()
+    assert [r.doc_id for r in found if r.class_id != r.doc_id - r.doc_id % 2] == []
