@@ -2,7 +2,8 @@ import itertools
 import random
 from collections import Counter
 
-from keyward.llm import near_duplicates
+from keyward.functions.storage import stored
+from keyward.llm import components, near_duplicates
 
 
 def shingles(text):
@@ -155,3 +156,28 @@ def test_pairs_at_the_threshold_are_linked(spark):
     frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4)
     found = near_duplicates.near_duplicate_classes(frame).collect()
     assert [r.doc_id for r in found if r.class_id != r.doc_id - r.doc_id % 2] == []
+
+
+def test_small_corpus_is_written_in_few_files(spark, monkeypatch):
+    files = {}
+
+    def counted(frame, name, *most):
+        table = stored(frame, name, *most)
+        files[name] = max(files.get(name, 0), len(table.inputFiles()))
+        return table
+
+    for module in (components, near_duplicates):
+        monkeypatch.setattr(module, "stored", counted)
+    changed = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    earlier = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        docs = corpus()
+        found = near_duplicates.near_duplicate_classes(spark.createDataFrame(docs, "doc_id bigint, text string"))
+        assert {r.doc_id: r.class_id for r in found.collect()} == classes(docs)
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+    assert {name: files[name] for name in ("members", "pairs", "candidates", "links", "classes")} == {
+        "members": 1, "pairs": 1, "candidates": 1, "links": 1, "classes": 1}
